@@ -135,7 +135,8 @@ def report_series(rounded: DataFrame) -> DataFrame:
     a value are left out, and positions count only the months shown.
     """
     merged = merge_partial_points(rounded)
-    order = Window.partitionBy("station_id", "year", "metric").orderBy("year_month")
+    # Months in text order, a month without a label last (as a pandas sort leaves it).
+    order = Window.partitionBy("station_id", "year", "metric").orderBy(F.col("year_month").asc_nulls_last())
     labels = {m: label for m, _, label in REPORT_METRICS}
     label = F.create_map(*[x for m, lab in labels.items() for x in (F.lit(m), F.lit(lab))])[F.col("metric")]
     return merged.select(

@@ -57,7 +57,7 @@ def label_months(df: DataFrame) -> DataFrame:
     month = idx - year * 12 + 1
     return (
         df.withColumn("year", year)
-        .withColumn("year_month", F.format_string("%04d-%02d", year, month))
+        .withColumn("year_month", F.when(idx.isNotNull(), F.format_string("%04d-%02d", year, month)))
         .drop("month_index")
     )
 

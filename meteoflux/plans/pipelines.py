@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from meteoflux.operators import messages as M
 from meteoflux.operators import reports as R
 from meteoflux.operators import sessions, stats
+from meteoflux.plans import sql_parts
 from meteoflux.schemas import MONTHLY_SUMMARY
 from meteoflux.sources.summary_files import append_summary_csv, read_summary_text
 from meteoflux.sources.tables import new_run_dir, read_table
@@ -81,3 +82,29 @@ def report_points_from_batches(spark: SparkSession, tables_dir: str) -> DataFram
 def detect_quiet_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bursts of arrivals per topic and the moment each is followed by 120 s of quiet."""
     return sessions.quiet_periods(_log(spark, tables_dir))
+
+
+# Reference SQL (DuckDB, tables as views under their names) restating each job's result.
+_K = ["station_id", "year", "year_month"]
+_UNREAD = f"""(
+    SELECT d.* FROM ({sql_parts.decoded()}) d LEFT JOIN ({sql_parts.SAVED_NOW}) s ON d.partition = s.partition
+    WHERE d."offset" >= coalesce(s.next_offset, 0)
+)"""
+PROCESS_NEW_MESSAGES_SQL = f"WITH k AS ({sql_parts.keyed(_UNREAD)}) " + sql_parts.statistics("k", _K)
+_LOG_SUMMARY = f"WITH k AS ({sql_parts.keyed('(' + sql_parts.decoded() + ')')}) " + sql_parts.statistics("k", _K)
+LOG_TO_REPORTS_SQL = sql_parts.report_series(sql_parts.rounded_from_floats(_LOG_SUMMARY))
+_BATCH_SUMMARY = f"WITH k AS ({sql_parts.keyed('(' + sql_parts.COMMIT_BATCH_RECORDS + ')')}) " + sql_parts.statistics(
+    "k", ["commit_id", *_K]
+)
+REPORT_POINTS_FROM_BATCHES_SQL = sql_parts.report_series(sql_parts.rounded_from_floats(_BATCH_SUMMARY))
+DETECT_QUIET_PERIODS_SQL = """
+WITH a AS (SELECT topic, "timestamp" AS ts FROM temperature_log WHERE "timestamp" IS NOT NULL),
+g AS (
+    SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR ts - lag(ts) OVER w > INTERVAL 120 SECOND THEN 1 ELSE 0 END AS new
+    FROM a WINDOW w AS (PARTITION BY topic ORDER BY ts)
+),
+s AS (SELECT *, sum(new) OVER (PARTITION BY topic ORDER BY ts ROWS UNBOUNDED PRECEDING) AS sid FROM g)
+SELECT topic, min(ts) AS session_start, max(ts) AS session_end, count(*) AS messages,
+       max(ts) + INTERVAL 120 SECOND AS quiet_at
+FROM s GROUP BY topic, sid
+"""

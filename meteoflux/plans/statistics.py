@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from meteoflux.functions.calendar import calendar_year
 from meteoflux.operators import batches, stats
+from meteoflux.plans import sql_parts
 from meteoflux.schemas import KEYS
 from meteoflux.sources.tables import read_table
 
@@ -117,37 +118,62 @@ def incremental_monthly_summary(spark: SparkSession, tables_dir: str) -> DataFra
     return batches.incremental_summary(_landed(spark, tables_dir))
 
 
-# DuckDB over the landed_readings table: the monthly statistics, as a check of
-# the histogram plan. Keys in UTC; -0.0 folded into 0.0; lower median via
-# quantile_disc; mode by ranking the histogram (count, then value, descending).
-MONTHLY_SUMMARY_SQL = """
-WITH r AS (
-    SELECT station_id,
-           CAST(year(timestamp AT TIME ZONE 'UTC') AS INTEGER) AS year,
-           strftime(timestamp AT TIME ZONE 'UTC', '%Y-%m') AS year_month,
-           temperature + CAST(0 AS FLOAT) AS t
-    FROM landed_readings
-),
-s AS (
-    SELECT station_id, year, year_month,
-           avg(CAST(t AS DOUBLE)) AS average_temperature,
-           CAST(max(t) - min(t) AS FLOAT) AS temperature_range,
-           CAST(quantile_disc(t, 0.5) AS FLOAT) AS median_temperature
-    FROM r GROUP BY station_id, year, year_month
-),
-h AS (
-    SELECT station_id, year, year_month, t, count(*) AS c
-    FROM r WHERE t IS NOT NULL GROUP BY station_id, year, year_month, t
-),
-m AS (
-    SELECT station_id, year, year_month, t AS mode_temperature FROM (
-        SELECT *, row_number() OVER (PARTITION BY station_id, year, year_month ORDER BY c DESC, t DESC) AS rk FROM h
+# Reference SQL (DuckDB, tables as views under their names) restating each job's result.
+_K = ["station_id", "year", "year_month"]
+_KEYED = sql_parts.keyed("landed_readings")
+_ONCE = "(SELECT DISTINCT ON (batch_id, seq) * FROM landed_readings)"
+_LATEST = f"""(
+    SELECT station_id, timestamp, temperature, batch_id, seq FROM (
+        SELECT *, row_number() OVER (PARTITION BY station_id, timestamp ORDER BY batch_id DESC, seq DESC) AS rk
+        FROM {_ONCE} WHERE station_id IS NOT NULL AND timestamp IS NOT NULL
     ) WHERE rk = 1
-)
-SELECT s.station_id, s.year, s.year_month, s.average_temperature, s.temperature_range,
-       s.median_temperature, m.mode_temperature
-FROM s LEFT JOIN m
-  ON s.station_id IS NOT DISTINCT FROM m.station_id
- AND s.year IS NOT DISTINCT FROM m.year
- AND s.year_month IS NOT DISTINCT FROM m.year_month
+    UNION ALL
+    SELECT station_id, timestamp, temperature, batch_id, seq FROM {_ONCE}
+    WHERE station_id IS NULL OR timestamp IS NULL
+)"""
+_HIST = f"SELECT station_id, year, year_month, t, count(*) AS c FROM ({_KEYED}) GROUP BY ALL"
+_RANKED = f"""SELECT *, rank() OVER (PARTITION BY station_id, year, year_month
+                                   ORDER BY c DESC, t DESC NULLS LAST) AS rk FROM ({_HIST})"""
+
+READING_CALENDAR_KEYS_SQL = f"SELECT station_id, timestamp, temperature, batch_id, seq, year, year_month FROM ({_KEYED})"
+MONTHLY_SUMMARY_SQL = f"WITH k AS ({_KEYED}) " + sql_parts.statistics("k", _K)
+MONTHLY_MEAN_SQL = f"SELECT station_id, year, year_month, avg(CAST(t AS DOUBLE)) AS average_temperature FROM ({_KEYED}) GROUP BY ALL"
+MONTHLY_RANGE_SQL = f"SELECT station_id, year, year_month, CAST(max(t) - min(t) AS FLOAT) AS temperature_range FROM ({_KEYED}) GROUP BY ALL"
+MONTHLY_MEDIAN_SQL = f"SELECT station_id, year, year_month, CAST(quantile_disc(t, 0.5) AS FLOAT) AS median_temperature FROM ({_KEYED}) GROUP BY ALL"
+VALUE_HISTOGRAM_SQL = f"SELECT station_id, year, year_month, t AS temperature, c AS count FROM ({_HIST})"
+GROUPED_MODE_SQL = f"""
+SELECT station_id, year, t AS mode_temperature FROM (
+    SELECT *, row_number() OVER (PARTITION BY station_id, year ORDER BY c DESC, t DESC NULLS LAST) AS rk
+    FROM (SELECT station_id, year, t, count(*) AS c FROM ({_KEYED}) GROUP BY ALL)
+) WHERE rk = 1
+"""
+RANK_BY_FREQUENCY_SQL = f"SELECT station_id, year, year_month, t AS temperature, c AS count, CAST(rk AS INTEGER) AS rank FROM ({_RANKED})"
+TOP_VALUE_PER_GROUP_SQL = f"SELECT station_id, year, year_month, t AS mode_temperature FROM ({_RANKED}) WHERE rk = 1"
+REFERENCE_MONTHLY_SUMMARY_SQL = f"""
+WITH k AS ({_KEYED}),
+s AS ({sql_parts.statistics("k", _K)}),
+m AS (SELECT station_id, year, year_month, t AS mode_temperature FROM ({_RANKED}) WHERE rk = 1)
+SELECT s.station_id, s.year, s.year_month, s.average_temperature, s.temperature_range, s.median_temperature,
+       m.mode_temperature
+FROM s LEFT JOIN m ON s.station_id = m.station_id AND s.year = m.year AND s.year_month = m.year_month
 """
+DEDUP_LATEST_DELIVERY_SQL = f"SELECT * FROM {_LATEST}"
+MONTHLY_SUMMARY_LATEST_SQL = f"WITH k AS ({sql_parts.keyed(_LATEST)}) " + sql_parts.statistics("k", _K)
+TOUCHED_MONTHS_PER_BATCH_SQL = f"""
+WITH pb AS (SELECT batch_id, station_id, year, year_month, count(*) AS readings
+            FROM ({sql_parts.keyed(_ONCE)}) GROUP BY ALL)
+SELECT batch_id, station_id, year, year_month, readings,
+       batch_id > min(batch_id) OVER (PARTITION BY station_id, year, year_month) AS reopened
+FROM pb
+"""
+PER_BATCH_SUMMARY_SQL = f"WITH k AS ({sql_parts.keyed(_ONCE)}) " + sql_parts.statistics("k", ["batch_id", *_K])
+INCREMENTAL_MONTHLY_SUMMARY_SQL = f"""
+WITH k AS ({sql_parts.keyed(_ONCE)}),
+touched AS (SELECT DISTINCT batch_id AS b, station_id, year, year_month FROM k),
+x AS (
+    SELECT t.b AS batch_id, t.station_id, t.year, t.year_month, k.t
+    FROM touched t JOIN k
+      ON k.station_id IS NOT DISTINCT FROM t.station_id AND k.year IS NOT DISTINCT FROM t.year
+     AND k.year_month IS NOT DISTINCT FROM t.year_month AND k.batch_id <= t.b
+)
+""" + sql_parts.statistics("x", ["batch_id", *_K])
