@@ -1,7 +1,7 @@
 """Column expressions: calendar keys, number text, JSON codec and rounding."""
 
 from meteoflux.functions.calendar import calendar_year, month_label, utc_date, utc_timestamp_text
-from meteoflux.functions.codec import decode_reading, encode_reading, parse_utc_timestamp_text
+from meteoflux.functions.codec import decode_frame, encode_reading, parse_utc_timestamp_text
 from meteoflux.functions.numbers import (
     decimal_cell_value,
     is_decimal_text,
@@ -16,7 +16,7 @@ __all__ = [
     "month_label",
     "utc_date",
     "utc_timestamp_text",
-    "decode_reading",
+    "decode_frame",
     "encode_reading",
     "parse_utc_timestamp_text",
     "decimal_cell_value",

@@ -2,12 +2,20 @@
 
 A value is UTF-8 JSON ``{"timestamp": ..., "station_id": ..., "temperature": ...}``.
 Decoding is ``from_json`` against a fixed schema in permissive mode, so bad
-input becomes null fields instead of failing the job. The timestamp field is
-read as a Variant so that a JSON number (epoch seconds) and a JSON string
-(UTC time text) can be told apart without parsing the value twice.
+input becomes null fields instead of failing the job.
+
+Each record is parsed once. The parsed struct is unpacked with
+``inline(array(struct))``: selecting its fields directly would let the
+optimizer rewrite every field access into its own pruned ``from_json``, parsing
+each record once per field. The timestamp is read as text (a JSON number
+arrives as its digits); only when that text is all digits is the value parsed a
+second time, as a number, to tell an epoch-seconds number from a string of
+digits.
 """
 
-from pyspark.sql import Column
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,15 +23,16 @@ from meteoflux.functions.calendar import utc_timestamp_text
 
 _PAYLOAD = T.StructType(
     [
-        T.StructField("timestamp", T.VariantType()),
+        T.StructField("timestamp", T.StringType()),
         T.StructField("station_id", T.IntegerType()),
         T.StructField("temperature", T.FloatType()),
     ]
 )
+_NUMERIC_TIMESTAMP = T.StructType([T.StructField("timestamp", T.LongType())])
 
 # 'yyyy-MM-dd HH:mm:ss', 'T' allowed before the time, optional fraction of a second.
 TIMESTAMP_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
-_INTEGRAL_KINDS = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
+_DIGITS = r"^-?[0-9]+$"
 # Epoch seconds beyond this do not fit a Spark timestamp.
 _MAX_EPOCH_SECONDS = 9_000_000_000_000
 
@@ -39,19 +48,22 @@ def _epoch_seconds(seconds: Column) -> Column:
     return F.when(F.abs(seconds) <= _MAX_EPOCH_SECONDS, F.timestamp_seconds(seconds))
 
 
-def decode_reading(value: Column) -> Column:
-    """Decode a binary or string message value into struct<timestamp, station_id, temperature>."""
-    payload = F.from_json(value.cast("string"), _PAYLOAD)
-    tv = payload["timestamp"]
-    kind = F.schema_of_variant(tv)
-    ts = F.when(
-        kind == "STRING", parse_utc_timestamp_text(F.try_variant_get(tv, "$", "string"))
-    ).when(kind.isin(*_INTEGRAL_KINDS), _epoch_seconds(F.try_variant_get(tv, "$", "bigint")))
-    return F.struct(
-        ts.alias("timestamp"),
-        payload["station_id"].alias("station_id"),
-        payload["temperature"].alias("temperature"),
+def decode_frame(df: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
+    """The ``keep`` columns plus ``station_id, timestamp, temperature`` decoded from ``value``.
+
+    Every input row gives one output row; a null or undecodable value gives
+    null fields. A JSON string timestamp is read as UTC text, a JSON integer as
+    epoch seconds; any other form, and numbers or text of the wrong JSON type
+    for station_id and temperature, give null.
+    """
+    text = F.col(value).cast("string")
+    parsed = df.select(*keep, text.alias("_text"), F.inline(F.array(F.from_json(text, _PAYLOAD))))
+    ts_text = F.col("timestamp")
+    seconds = F.from_json(F.col("_text"), _NUMERIC_TIMESTAMP)["timestamp"]
+    ts = F.when(ts_text.rlike(TIMESTAMP_TEXT_PATTERN), parse_utc_timestamp_text(ts_text)).when(
+        ts_text.rlike(_DIGITS), _epoch_seconds(seconds)
     )
+    return parsed.select(*keep, "station_id", ts.alias("timestamp"), "temperature")
 
 
 def _json_number(value: Column) -> Column:
@@ -60,7 +72,7 @@ def _json_number(value: Column) -> Column:
 
 
 def encode_reading(ts: Column, station_id: Column, temperature: Column) -> Column:
-    """A reading as JSON text that ``decode_reading`` turns back into the same values.
+    """A reading as JSON text that ``decode_frame`` turns back into the same values.
 
     The text is assembled with string functions: ``to_json`` would quote NaN,
     which decodes as a string rather than a number.
