@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _bucket(x: Column, width: int) -> Column:
-    return F.floor(x / F.lit(width)).cast("long")
+def _bucket(x: Column, width: Column) -> Column:
+    return F.floor(x / width).cast("long")
 
 
 def join_points_to_ranges(
@@ -26,16 +26,25 @@ def join_points_to_ranges(
     ranges: DataFrame,
     lo: str,
     hi: str,
-    width: int,
+    width: int | None = None,
     keys: Sequence[str] = (),
 ) -> DataFrame:
     """Inner-join each point to every range of the same keys with lo <= point < hi.
 
     ``lo`` and ``hi`` are integral; empty ranges (hi <= lo) match nothing.
+    Without a ``width`` the bucket width is the mean range length (a scalar
+    aggregate over the ranges), so a typical range spans one or two buckets and
+    a bucket holds one or two ranges: each point is tested against a handful of
+    ranges and the exploded side stays about twice the number of ranges.
     """
-    spans = ranges.where(F.col(hi) > F.col(lo)).withColumn(
-        "_bucket", F.explode(F.sequence(_bucket(F.col(lo), width), _bucket(F.col(hi) - 1, width)))
+    spans = ranges.where(F.col(hi) > F.col(lo))
+    if width is None:
+        w = spans.select(F.greatest(F.lit(1.0), F.avg(F.col(hi) - F.col(lo))).cast("long")).scalar()
+    else:
+        w = F.lit(width)
+    spans = spans.withColumn(
+        "_bucket", F.explode(F.sequence(_bucket(F.col(lo), w), _bucket(F.col(hi) - 1, w)))
     )
-    tagged = points.withColumn("_bucket", _bucket(F.col(point), width))
+    tagged = points.withColumn("_bucket", _bucket(F.col(point), w))
     joined = tagged.join(spans, [*keys, "_bucket"])
     return joined.where((F.col(point) >= F.col(lo)) & (F.col(point) < F.col(hi))).drop("_bucket")
