@@ -31,13 +31,15 @@ def run_poll(
     """One poll of the processor.
 
     Reads each partition from its saved position to the end of the log as it
-    is now, summarises the new readings per station and month, appends the
+    is now (a predicate on partition and offset that the scan can skip on), summarises the new readings per station and month, appends the
     rows as CSV to ``summary_dir`` and only then appends a save of the new
     positions to ``commits_out``. The unread slice is persisted, so the
     summary and the new positions see exactly the same records. Returns False,
     writing nothing, when no partition has new records.
     """
-    unread = M.unread_records(log, commits).persist(StorageLevel.MEMORY_AND_DISK)
+    # One row per log partition: the positions become a scan predicate, like Kafka's startingOffsets.
+    saved = {r.partition: r.next_offset for r in M.saved_positions(commits).collect()}
+    unread = log.where(M.position_predicate(saved)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if unread.isEmpty():
             return False
