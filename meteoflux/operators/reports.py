@@ -61,14 +61,20 @@ def stations_per_year(text: DataFrame) -> DataFrame:
 def partial_summary_rows(text: DataFrame) -> DataFrame:
     """Station-months held more than once, with their row and distinct-row counts.
 
-    Exact duplicate rows are first collapsed per month (an aggregate that
-    combines map-side), so the per-month count works on distinct rows only.
+    Months are grouped by their text as given (nulls equal); station and year
+    are read as int for the output. Exact duplicate rows are first collapsed
+    per month (an aggregate that combines map-side), so the per-month count
+    works on distinct rows only.
     """
-    month = [_int_key(text, "station_id").alias("station_id"), _int_key(text, "year").alias("year"), F.col("year_month")]
-    rows = text.select(*month, F.struct(*[F.col(c) for c in SUMMARY_COLUMNS]).alias("row"))
-    per_row = rows.groupBy(*KEYS, "row").agg(F.count(F.lit(1)).alias("n"))
+    per_row = text.groupBy(*SUMMARY_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     counted = per_row.groupBy(*KEYS).agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
-    return counted.where(F.col("rows") > 1)
+    return counted.where(F.col("rows") > 1).select(
+        _int_key(counted, "station_id").alias("station_id"),
+        _int_key(counted, "year").alias("year"),
+        "year_month",
+        "rows",
+        "distinct_rows",
+    )
 
 
 def rounded_metrics(text: DataFrame) -> DataFrame:
