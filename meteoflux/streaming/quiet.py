@@ -113,7 +113,8 @@ class ReportRefresh:
     """``foreachBatch`` on quiet signals: rebuild all station-year reports once per batch with a signal.
 
     The summary is read as it is committed at that moment; a batch without
-    signals rebuilds nothing. Each rebuild replaces the station-years it writes.
+    signals rebuilds nothing. Each rebuild is a new report version, which
+    readers take in place of the earlier one.
     """
 
     def __init__(self, summary_reader, reports_path: str, signals_path: str):
@@ -127,13 +128,7 @@ class ReportRefresh:
         spark = signals.sparkSession
         series = R.report_series(R.rounded_metrics(self.summary_reader(spark)))
         exports.export_reports(series, self.reports_path)
-        (
-            signals.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(self.signals_path)
-        )
+        runner.write_batch_once(signals, f"{self.signals_path}/batch_id={batch_id}")
 
 
 def start_report_refresh(

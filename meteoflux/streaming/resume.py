@@ -14,8 +14,8 @@ from meteoflux.streaming import runner
 class RecordBatches:
     """``foreachBatch`` function writing (partition, offset, batch_id) for each record.
 
-    Output goes to the batch's own partition with dynamic overwrite, so a
-    retried batch replaces its rows. Structured Streaming writes the batch's
+    Output goes to the batch's own folder exactly once, so a retried batch
+    adds no rows. Structured Streaming writes the batch's
     end positions to the checkpoint only after this function returns, and on
     restart resumes after the last committed batch with a new batch number.
     """
@@ -24,13 +24,7 @@ class RecordBatches:
         self.path = path
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.select("partition", "offset", F.lit(batch_id).cast("long").alias("batch_id"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(self.path)
-        )
+        runner.write_batch_once(batch.select("partition", "offset"), f"{self.path}/batch_id={batch_id}")
 
 
 def start_consumer(

@@ -52,12 +52,14 @@ def test_backup_replaces_and_matches(spark, tmp_path):
     copy = summary.run_backup(spark, source, target)
     assert copy.count() == source.count()
     assert exports.snapshot_mismatches(source, copy).count() == 0
+    # The second run is the copy readers see; the first one is left in place, not added to it.
+    assert len([n for n in os.listdir(target) if n.startswith("version=")]) == 2
 
 
 def test_export_writes_one_folder_per_station_year(spark, tmp_path):
     series = summary.station_report_series(spark, data_dir("sf0.01"))
-    folder = str(tmp_path / "reports")
-    exports.export_reports(series, folder)
+    target = str(tmp_path / "reports")
+    folder = exports.export_reports(series, target)
     pairs = {(r.station_id, r.year) for r in series.select("station_id", "year").distinct().collect()}
     written = {
         (int(s.split("=")[1]), int(y.split("=")[1]))
@@ -65,5 +67,5 @@ def test_export_writes_one_folder_per_station_year(spark, tmp_path):
         for y in os.listdir(os.path.join(folder, s))
     }
     assert written == pairs
-    back = exports.read_reports(spark, folder).select(*series.columns)
+    back = exports.read_reports(spark, target).select(*series.columns)
     assert_same_rows(spark_rows(back), spark_rows(series))
