@@ -4,7 +4,11 @@ A value is UTF-8 JSON ``{"timestamp": ..., "station_id": ..., "temperature": ...
 Decoding is ``from_json`` against a fixed schema in permissive mode, so bad
 input becomes null fields instead of failing the job.
 
-Each record is parsed once. The parsed struct is unpacked with
+Each record is parsed once. Values in the producer's canonical layout
+(``{"timestamp": "yyyy-MM-dd HH:mm:ss", "station_id": <int>, "temperature":
+<number>}``, the vast majority) are recognised by one anchored regular
+expression and split with fixed-position substrings; every other value goes
+through ``from_json``. The parsed struct is unpacked with
 ``inline(array(struct))``: selecting its fields directly would let the
 optimizer rewrite every field access into its own pruned ``from_json``, parsing
 each record once per field. The timestamp is read as text (a JSON number
@@ -30,6 +34,16 @@ _PAYLOAD = T.StructType(
 )
 _NUMERIC_TIMESTAMP = T.StructType([T.StructField("timestamp", T.LongType())])
 
+# The canonical message layout: exact spacing, no escapes, an int that fits 32 bits
+# (no leading zeros, as JSON requires) and a plain JSON number or NaN.
+_CANONICAL = (
+    r'^\{"timestamp": "[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}", '
+    r'"station_id": (0|-?[1-9][0-9]{0,8}), '
+    r'"temperature": (-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|NaN)\}$'
+)
+# '{"timestamp": "' is 15 characters; the time text is 19; '", "station_id": ' is 17.
+_TS_START, _TS_LEN, _ID_START = 16, 19, 16 + 19 + 17
+
 # 'yyyy-MM-dd HH:mm:ss', 'T' allowed before the time, optional fraction of a second.
 TIMESTAMP_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
 _DIGITS = r"^-?[0-9]+$"
@@ -37,11 +51,21 @@ _DIGITS = r"^-?[0-9]+$"
 _MAX_EPOCH_SECONDS = 9_000_000_000_000
 
 
+def _utc_from_layout(text: Column) -> Column:
+    """UTC instant of text already known to be 'yyyy-MM-dd HH:mm:ss[.ffffff]' (or with 'T').
+
+    Fields are taken by position and built in UTC; impossible dates give null.
+    """
+    def part(start: int, length: int) -> Column:
+        return F.substring(text, start, length).cast("int")
+
+    seconds = F.substring(text, 18, 9).cast("decimal(16,6)")
+    return F.try_make_timestamp(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), seconds, F.lit("UTC"))
+
+
 def parse_utc_timestamp_text(text: Column) -> Column:
-    """Parse 'yyyy-MM-dd HH:mm:ss' (or with 'T') as a UTC instant; other text gives null."""
-    iso = F.concat(F.regexp_replace(text, " ", "T"), F.lit("Z"))
-    parsed = F.try_to_timestamp(iso, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]X"))
-    return F.when(text.rlike(TIMESTAMP_TEXT_PATTERN), parsed)
+    """Parse 'yyyy-MM-dd HH:mm:ss' (or with 'T', optional fraction) as a UTC instant; other text gives null."""
+    return F.when(text.rlike(TIMESTAMP_TEXT_PATTERN), _utc_from_layout(text))
 
 
 def _epoch_seconds(seconds: Column) -> Column:
@@ -57,11 +81,26 @@ def decode_frame(df: DataFrame, value: str = "value", keep: tuple[str, ...] = ()
     for station_id and temperature, give null.
     """
     text = F.col(value).cast("string")
-    parsed = df.select(*keep, text.alias("_text"), F.inline(F.array(F.from_json(text, _PAYLOAD))))
+    fast = F.struct(
+        F.lit(True).alias("_canonical"),
+        F.substring(text, _TS_START, _TS_LEN).alias("timestamp"),
+        F.substring_index(F.substring(text, _ID_START, 16), ",", 1).cast("int").alias("station_id"),
+        # Through double, as the JSON reader narrows a number to float.
+        F.substring_index(F.substring_index(text, ": ", -1), "}", 1).cast("double").cast("float").alias("temperature"),
+    )
+    slow = F.from_json(text, _PAYLOAD)
+    slow = F.struct(
+        F.lit(False).alias("_canonical"), slow["timestamp"].alias("timestamp"),
+        slow["station_id"].alias("station_id"), slow["temperature"].alias("temperature"),
+    )
+    payload = F.when(text.rlike(_CANONICAL), fast).otherwise(slow)
+    parsed = df.select(*keep, text.alias("_text"), F.inline(F.array(payload)))
     ts_text = F.col("timestamp")
     seconds = F.from_json(F.col("_text"), _NUMERIC_TIMESTAMP)["timestamp"]
-    ts = F.when(ts_text.rlike(TIMESTAMP_TEXT_PATTERN), parse_utc_timestamp_text(ts_text)).when(
-        ts_text.rlike(_DIGITS), _epoch_seconds(seconds)
+    ts = (
+        F.when(F.col("_canonical"), _utc_from_layout(ts_text))
+        .when(ts_text.rlike(TIMESTAMP_TEXT_PATTERN), _utc_from_layout(ts_text))
+        .when(ts_text.rlike(_DIGITS), _epoch_seconds(seconds))
     )
     return parsed.select(*keep, "station_id", ts.alias("timestamp"), "temperature")
 

@@ -176,3 +176,23 @@ def test_quiet_periods_gap_of_exactly_120_seconds_stays_inside(spark):
     assert out[0].quiet_at.astimezone(UTC) == base + dt.timedelta(seconds=240)
     empty = spark.createDataFrame([], "topic string, timestamp timestamp")
     assert sessions.quiet_periods(empty).count() == 0
+
+
+def test_decode_reads_time_text_as_utc_in_any_session_zone(spark):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # Made-up messages: canonical layout, 'T' separator with a fraction, and an impossible date.
+        values = [
+            '{"timestamp": "2016-01-01 00:10:00", "station_id": 3, "temperature": -0.0}',
+            '{"timestamp":"2016-03-27T02:30:00.25","station_id":3,"temperature":1}',
+            '{"timestamp": "2016-02-30 00:00:00", "station_id": 3, "temperature": 1.0}',
+        ]
+        df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id int, value string")
+        got = {r.id: r for r in decode_frame(df, keep=("id",)).collect()}
+        assert got[0].timestamp.astimezone(UTC) == ts("2016-01-01 00:10:00")
+        assert math.copysign(1.0, got[0].temperature) == -1.0
+        assert got[1].timestamp.astimezone(UTC) == ts("2016-03-27 02:30:00.250000")
+        assert got[2].timestamp is None and got[2].station_id == 3
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
