@@ -86,3 +86,26 @@ def incremental_summary(landed: DataFrame) -> DataFrame:
     return label_months(summarize_histogram(merged, keys)).select(
         "batch_id", *KEYS, "average_temperature", "temperature_range", "median_temperature", "mode_temperature"
     )
+
+
+def month_coverage(landed: DataFrame, month: Sequence[str] = KEYS) -> DataFrame:
+    """Completeness of each station-month: rows delivered (each delivery once), distinct
+    reading times, rows sharing a time, rows without a usable value (null or NaN),
+    and the first and last reading time.
+
+    ``landed`` carries the month key columns ``month``. Distinct times come from
+    a (keys, timestamp) aggregate combined map-side, so no group is collected.
+    """
+    once = distinct_deliveries(landed)
+    per_time = once.groupBy(*month, "timestamp").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.when(F.col("temperature").isNull() | F.isnan("temperature"), 1).otherwise(0)).alias("missing"),
+    )
+    return per_time.groupBy(*month).agg(
+        F.sum("n").cast("long").alias("rows"),
+        F.count("timestamp").alias("distinct_times"),
+        F.sum(F.when(F.col("timestamp").isNotNull(), F.col("n") - 1).otherwise(0)).cast("long").alias("repeated_times"),
+        F.sum("missing").cast("long").alias("missing_values"),
+        F.min("timestamp").alias("first_reading"),
+        F.max("timestamp").alias("last_reading"),
+    )

@@ -108,6 +108,12 @@ def touched_months_per_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.label_months(touched).select("batch_id", *KEYS, "readings", "reopened")
 
 
+def station_month_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data completeness per station-month: deliveries, distinct times, repeats, missing values, span."""
+    out = batches.month_coverage(_indexed(spark, tables_dir), MONTH)
+    return _labelled(out, "rows", "distinct_times", "repeated_times", "missing_values", "first_reading", "last_reading")
+
+
 def per_batch_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly statistics of each landing batch alone (the appended partial rows)."""
     return batches.per_batch_summary(_landed(spark, tables_dir))
@@ -177,3 +183,14 @@ x AS (
      AND k.year_month IS NOT DISTINCT FROM t.year_month AND k.batch_id <= t.b
 )
 """ + sql_parts.statistics("x", ["batch_id", *_K])
+STATION_MONTH_COVERAGE_SQL = f"""
+WITH per_time AS (
+    SELECT station_id, year, year_month, timestamp, count(*) AS n,
+           count(*) FILTER (WHERE temperature IS NULL OR isnan(temperature)) AS missing
+    FROM ({sql_parts.keyed(_ONCE)}) GROUP BY ALL
+)
+SELECT station_id, year, year_month, CAST(sum(n) AS BIGINT) AS rows, count(timestamp) AS distinct_times,
+       CAST(sum(CASE WHEN timestamp IS NOT NULL THEN n - 1 ELSE 0 END) AS BIGINT) AS repeated_times,
+       CAST(sum(missing) AS BIGINT) AS missing_values, min(timestamp) AS first_reading, max(timestamp) AS last_reading
+FROM per_time GROUP BY station_id, year, year_month
+"""
