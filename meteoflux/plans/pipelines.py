@@ -86,7 +86,7 @@ def detect_quiet_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sessions.quiet_periods(_log(spark, tables_dir))
 
 
-# Reference SQL (DuckDB, tables as views under their names) restating each job's result.
+# DuckDB SQL (tables as views under their names) restating each job's result.
 _K = ["station_id", "year", "year_month"]
 _UNREAD = f"""(
     SELECT d.* FROM ({sql_parts.decoded()}) d LEFT JOIN ({sql_parts.SAVED_NOW}) s ON d.partition = s.partition

@@ -1,4 +1,4 @@
-"""Shared fragments of the DuckDB reference SQL that tests compare the jobs with.
+"""Shared fragments of the DuckDB SQL that tests compare the jobs with.
 
 The fragments restate the rules independently of the Spark code: UTC calendar
 keys, -0.0 folded into 0.0, lower median via ``quantile_disc``, the mode by

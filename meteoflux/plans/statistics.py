@@ -124,7 +124,7 @@ def incremental_monthly_summary(spark: SparkSession, tables_dir: str) -> DataFra
     return batches.incremental_summary(_landed(spark, tables_dir))
 
 
-# Reference SQL (DuckDB, tables as views under their names) restating each job's result.
+# DuckDB SQL (tables as views under their names) restating each job's result.
 _K = ["station_id", "year", "year_month"]
 _KEYED = sql_parts.keyed("landed_readings")
 _ONCE = "(SELECT DISTINCT ON (batch_id, seq) * FROM landed_readings)"

@@ -68,7 +68,7 @@ def test_null_counting_mode_wins_only_when_strictly_most_frequent(spark):
     assert top.collect()[0].mode_temperature == 7.0
 
 
-def test_null_key_group_gets_null_reference_mode(spark):
+def test_null_key_group_gets_no_matched_mode(spark):
     rows = [(None, ts("2016-01-01 00:00:00"), 2.0, 1, 0), (None, ts("2016-01-02 00:00:00"), 2.0, 1, 1)]
     df = stats.with_month_index(spark.createDataFrame(rows, LANDED_READINGS))
     out = stats.reference_monthly_summary(df, ["station_id", "month_index"]).collect()
