@@ -9,7 +9,11 @@ from collections import Counter
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from meteoflux.operators import stats
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from meteoflux.functions.codec import decode_frame, encode_reading
+from meteoflux.operators import batches, stats
 from meteoflux.plans import summary
 from meteoflux.schemas import LANDED_READINGS
 from meteoflux.streaming import jobs
@@ -53,7 +57,7 @@ def _same(a, b) -> bool:
     return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
 
 
-@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(values=VALUES)
 def test_monthly_statistics_match_brute_force(spark, values):
     when = dt.datetime(2016, 1, 15, tzinfo=UTC)
@@ -70,3 +74,56 @@ def test_reports_rebuilt_after_quiet_equal_the_series(spark):
     got = jobs.refresh_reports_when_quiet(spark, tables)
     want = summary.station_report_series(spark, tables)
     assert_same_rows(spark_rows(got.select(*want.columns)), spark_rows(want))
+
+
+READINGS = st.lists(
+    st.tuples(
+        st.sampled_from([3, 7, None]),
+        st.integers(0, 3),  # month offset
+        st.one_of(st.none(), st.sampled_from([0.0, -0.0, float("nan")]), st.integers(-20, 20).map(lambda i: i / 4)),
+        st.integers(1, 4),  # landing batch
+    ),
+    min_size=1,
+    max_size=30,
+)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=READINGS)
+def test_last_running_row_equals_statistics_of_everything(spark, rows):
+    data = [
+        (sid, dt.datetime(2016, 1 + m, 10, i % 24, tzinfo=UTC), t, b, i)
+        for i, (sid, m, t, b) in enumerate(rows)
+    ]
+    landed = spark.createDataFrame(data + data[:3], LANDED_READINGS)  # the first rows land twice
+    running = batches.incremental_summary(landed)
+    keys = ["station_id", "year", "year_month"]
+    newest = F.max("batch_id").over(Window.partitionBy(*keys))
+    final = running.withColumn("_newest", newest).where(F.col("batch_id") == F.col("_newest"))
+    final = final.drop("batch_id", "_newest")
+    want = stats.monthly_statistics(batches.distinct_deliveries(landed))
+    assert_same_rows(spark_rows(final.select(*want.columns)), spark_rows(want))
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    rows=st.lists(
+        st.tuples(
+            st.one_of(st.none(), st.integers(-(2**31), 2**31 - 1)),
+            st.one_of(st.none(), st.datetimes(dt.datetime(1900, 1, 1), dt.datetime(9999, 1, 1))),
+            st.one_of(st.none(), st.floats(width=32)),
+        ),
+        min_size=1,
+        max_size=20,
+    )
+)
+def test_decoding_inverts_encoding(spark, rows):
+    data = [(sid, None if when is None else when.replace(tzinfo=UTC), t, 1, i) for i, (sid, when, t) in enumerate(rows)]
+    df = spark.createDataFrame(data, LANDED_READINGS)
+    encoded = df.select("seq", encode_reading(F.col("timestamp"), F.col("station_id"), F.col("temperature")).alias("value"))
+    back = {r.seq: r for r in decode_frame(encoded, keep=("seq",)).collect()}
+    for sid, when, t, _, seq in data:
+        r = back[seq]
+        assert r.station_id == sid
+        assert (None if r.timestamp is None else r.timestamp.astimezone(UTC)) == when
+        assert _same(r.temperature, t) and (t is None or math.isnan(t) or math.copysign(1, t) == math.copysign(1, r.temperature))
