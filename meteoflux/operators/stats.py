@@ -13,7 +13,7 @@ shuffle: the window output is already partitioned by those keys) produces
 * mean = sum(value * count) / sum(count)
 * range = max - min in 32-bit float arithmetic
 * lower median = the smallest value whose running count reaches ceil(n / 2)
-* mode = max(struct(count, value)): most frequent, ties to the largest value
+* mode = the largest value whose count equals the group's top count
 
 Value order follows Spark's float order: NaN above every number, -0.0 equal
 to 0.0 (grouping on a float normalises the two zeros).
@@ -88,25 +88,31 @@ def _stats_from_histogram(
     """Aggregate a histogram to mean, range, lower median and, optionally, a mode.
 
     ``mode`` is ``"values"`` (nulls ignored), ``"with_nulls"`` (null counted as
-    a value, losing ties) or None.
+    a value, losing ties) or None. The group's top count comes from the same
+    window as the running counts; the mode is then the largest value holding
+    that count, so every output column is a plain numeric aggregate.
     """
     v = F.col(value)
     present = F.when(v.isNotNull(), F.col(count)).otherwise(F.lit(0))
     ordered = Window.partitionBy(*keys).orderBy(v.asc_nulls_first())
     running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    # Both frames share one partitioning and order, so Spark evaluates them in one Window operator.
+    # All frames share one partitioning and order, so Spark evaluates them in one Window operator.
     ranked = hist.withColumn("_cum", F.sum(present).over(running)).withColumn("_n", F.sum(present).over(whole))
+    if mode == "values":
+        ranked = ranked.withColumn("_top", F.max(F.when(v.isNotNull(), F.col(count))).over(whole))
+    elif mode == "with_nulls":
+        ranked = ranked.withColumn("_top", F.max(F.col(count)).over(whole))
     half = F.ceil(F.col("_n") / F.lit(2))
     aggs = [
         F.try_divide(F.sum(v.cast("double") * present), F.sum(present)).alias("average_temperature"),
         (F.max(v) - F.min(v)).cast("float").alias("temperature_range"),
         F.min(F.when(v.isNotNull() & (F.col("_cum") >= half), v)).alias("median_temperature"),
     ]
-    if mode == "values":
-        aggs.append(F.max(F.when(v.isNotNull(), F.struct(F.col(count), v)))[value].alias("mode_temperature"))
-    elif mode == "with_nulls":
-        aggs.append(F.max(F.struct(F.col(count), v))[value].alias("mode_temperature"))
+    if mode is not None:
+        # Among the values holding the top count the largest wins (NaN above numbers);
+        # max() skips null, so a null value only wins when it alone holds the top count.
+        aggs.append(F.max(F.when(F.col(count) == F.col("_top"), v)).alias("mode_temperature"))
     return ranked.groupBy(*keys).agg(*aggs)
 
 
