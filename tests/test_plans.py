@@ -45,3 +45,15 @@ def test_flagship_is_two_shuffles_without_a_join(spark):
     assert "Join" not in final
     assert final.count("Exchange hashpartitioning") == 2
     assert "ReadSchema: struct<station_id:int,timestamp:timestamp,temperature:float>" in df._jdf.queryExecution().executedPlan().treeString()
+
+
+def test_saved_positions_reach_the_log_scan(spark):
+    from meteoflux.operators import messages as M
+    from meteoflux.sources.tables import read_table
+
+    log = read_table(spark, data_dir("sf0.001"), "temperature_log")
+    unread = log.where(M.position_predicate({0: 100, 1: 250}))
+    scan = unread._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters" in scan and "GreaterThanOrEqual(offset,100)" in scan
+    expected = log.where("(partition = 0 AND offset >= 100) OR (partition = 1 AND offset >= 250) OR partition NOT IN (0, 1)")
+    assert unread.count() == expected.count()
