@@ -33,7 +33,7 @@ TRAINING_DOCUMENTS = 3000
 BEGINNINGS = (3, 4, 5, 6)
 #: A marking feature has at least this log-likelihood ratio against standing in toxic texts by chance, and a share
 #: of them so many times its share of others.
-MARKING_EVIDENCE, MARKING_RATIO = 10, 30
+MARKING_EVIDENCE, MARKING_RATIO = 12, 30
 CACHE_ENTRIES = 500_000
 
 _EDGES = re.compile(r"^\W+|\W+$")
