@@ -12,9 +12,8 @@ through ``from_json``. The parsed struct is unpacked with
 ``inline(array(struct))``: selecting its fields directly would let the
 optimizer rewrite every field access into its own pruned ``from_json``, parsing
 each record once per field. The timestamp is read as text (a JSON number
-arrives as its digits); only when that text is all digits is the value parsed a
-second time, as a number, to tell an epoch-seconds number from a string of
-digits.
+arrives as its digits); only when that text starts with a digit is the value
+parsed a second time, as a number, to tell epoch seconds from a string.
 """
 
 from __future__ import annotations
@@ -32,12 +31,14 @@ _PAYLOAD = T.StructType(
         T.StructField("temperature", T.FloatType()),
     ]
 )
-_NUMERIC_TIMESTAMP = T.StructType([T.StructField("timestamp", T.LongType())])
+_NUMERIC_TIMESTAMP = T.StructType([T.StructField("timestamp", T.DoubleType())])
+_TEMPERATURE_TEXT = T.StructType([T.StructField("temperature", T.StringType())])
+_STRICT = {"allowSingleQuotes": "false"}
 
 # The canonical message layout: exact spacing, no escapes, an int that fits 32 bits
 # (no leading zeros, as JSON requires) and a plain JSON number or NaN.
 _CANONICAL = (
-    r'^\{"timestamp": "[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}", '
+    r'^\{"timestamp": "[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]", '
     r'"station_id": (0|-?[1-9][0-9]{0,8}), '
     r'"temperature": (-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|NaN)\}$'
 )
@@ -45,10 +46,9 @@ _CANONICAL = (
 _TS_START, _TS_LEN, _ID_START = 16, 19, 16 + 19 + 17
 
 # 'yyyy-MM-dd HH:mm:ss', 'T' allowed before the time, optional fraction of a second.
-TIMESTAMP_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
-_DIGITS = r"^-?[0-9]+$"
-# Epoch seconds beyond this do not fit a Spark timestamp.
-_MAX_EPOCH_SECONDS = 9_000_000_000_000
+TIMESTAMP_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-5][0-9](\.[0-9]{1,6})?\z"
+# A timestamp holds microseconds in 64 bits.
+_MAX_EPOCH_SECONDS = (2**63 - 1) / 1_000_000
 
 
 def _utc_from_layout(text: Column) -> Column:
@@ -69,14 +69,23 @@ def parse_utc_timestamp_text(text: Column) -> Column:
 
 
 def _epoch_seconds(seconds: Column) -> Column:
-    return F.when(F.abs(seconds) <= _MAX_EPOCH_SECONDS, F.timestamp_seconds(seconds))
+    return F.when(F.abs(seconds) < _MAX_EPOCH_SECONDS, F.timestamp_seconds(seconds))
+
+
+def _one_json_object(text: Column) -> Column:
+    """``text`` if it is one complete JSON object, else null.
+
+    As the first of two array elements, the text must end where its value does.
+    """
+    parts = F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), "array<string>", _STRICT)
+    return F.when(text.rlike(r"^\s*\{") & (F.size(parts) == 2) & (F.get(parts, F.lit(1)) == "0"), text)
 
 
 def decode_frame(df: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
     """The ``keep`` columns plus ``station_id, timestamp, temperature`` decoded from ``value``.
 
     Every input row gives one output row; a null or undecodable value gives
-    null fields. A JSON string timestamp is read as UTC text, a JSON integer as
+    null fields. A JSON string timestamp is read as UTC text, a JSON number as
     epoch seconds; any other form, and numbers or text of the wrong JSON type
     for station_id and temperature, give null.
     """
@@ -88,7 +97,7 @@ def decode_frame(df: DataFrame, value: str = "value", keep: tuple[str, ...] = ()
         # Through double, as the JSON reader narrows a number to float.
         F.substring_index(F.substring_index(text, ": ", -1), "}", 1).cast("double").cast("float").alias("temperature"),
     )
-    slow = F.from_json(text, _PAYLOAD)
+    slow = F.from_json(_one_json_object(text), _PAYLOAD, _STRICT)
     slow = F.struct(
         F.lit(False).alias("_canonical"), slow["timestamp"].alias("timestamp"),
         slow["station_id"].alias("station_id"), slow["temperature"].alias("temperature"),
@@ -97,12 +106,17 @@ def decode_frame(df: DataFrame, value: str = "value", keep: tuple[str, ...] = ()
     parsed = df.select(*keep, text.alias("_text"), F.inline(F.array(payload)))
     ts_text = F.col("timestamp")
     seconds = F.from_json(F.col("_text"), _NUMERIC_TIMESTAMP)["timestamp"]
+    # Read as text, a bare NaN keeps quotes of its own while a string loses them.
+    as_text = F.from_json(F.col("_text"), _TEMPERATURE_TEXT)["temperature"]
+    temperature = F.col("temperature")
+    unusual = ~F.col("_canonical") & (F.isnan(temperature) | (F.abs(temperature) == float("inf")))
+    temperature = F.when(~F.coalesce(unusual, F.lit(False)) | ~as_text.rlike("^[+-]?[A-Za-z]"), temperature)
     ts = (
         F.when(F.col("_canonical"), _utc_from_layout(ts_text))
         .when(ts_text.rlike(TIMESTAMP_TEXT_PATTERN), _utc_from_layout(ts_text))
-        .when(ts_text.rlike(_DIGITS), _epoch_seconds(seconds))
+        .when(ts_text.rlike(r"^-?[0-9]"), _epoch_seconds(seconds))
     )
-    return parsed.select(*keep, "station_id", ts.alias("timestamp"), "temperature")
+    return parsed.select(*keep, "station_id", ts.alias("timestamp"), temperature.alias("temperature"))
 
 
 def _json_number(value: Column) -> Column:

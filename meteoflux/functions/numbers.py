@@ -28,12 +28,13 @@ def strict_number(text: Column, to: str) -> Column:
     """Read summary text as ``to``: decimal numbers and 'NaN' only, anything else null.
 
     A decimal is cast straight from its text, so each value is the one of the
-    target type nearest to the text (no detour through another type).
+    target type nearest to the text (no detour through another type). Integer
+    types have no NaN, which is null there.
     """
     t = strip_space(text)
     return (
         F.when(t.rlike(DECIMAL_PATTERN), t.try_cast(to))
-        .when(t == "NaN", F.lit(float("nan")).cast(to))
+        .when(t == "NaN", F.lit(float("nan") if to in ("float", "double") else None).cast(to))
     )
 
 
