@@ -70,13 +70,13 @@ def quiet_signals(gap_seconds: int = QUIET_SECONDS):
                 for s, e in zip(starts, ends):
                     first, last, n = int(times[s]), int(times[e - 1]), int(e - s)
                     if open_burst is not None and first - open_burst[1] <= gap_us:
-                        first, n = open_burst[0], n + open_burst[2]
+                        first, n = min(first, open_burst[0]), n + open_burst[2]
                         last = max(last, open_burst[1])
                     elif open_burst is not None:
                         closed.append(tuple(open_burst))
                     open_burst = (first, last, n)
-        now_us = state.getCurrentProcessingTimeMs() * 1000
-        if open_burst is not None and now_us >= open_burst[1] + gap_us:
+        # A batch may end within a burst, so only a later arrival or the timer closes it.
+        if open_burst is not None and state.hasTimedOut:
             closed.append(tuple(open_burst))
             open_burst = None
         if open_burst is None:
@@ -123,12 +123,16 @@ class ReportRefresh:
         self.signals_path = signals_path
 
     def __call__(self, signals: DataFrame, batch_id: int) -> None:
-        if signals.isEmpty():
-            return
-        spark = signals.sparkSession
-        series = R.report_series(R.rounded_metrics(self.summary_reader(spark)))
-        exports.export_reports(series, self.reports_path)
-        runner.write_batch_once(signals, f"{self.signals_path}/batch_id={batch_id}")
+        signals = signals.persist()  # a row per burst; evaluating them twice would advance the state twice
+        try:
+            if signals.isEmpty():
+                return
+            spark = signals.sparkSession
+            series = R.report_series(R.rounded_metrics(self.summary_reader(spark)))
+            exports.export_reports(series, self.reports_path)
+            runner.write_batch_once(signals, f"{self.signals_path}/batch_id={batch_id}")
+        finally:
+            signals.unpersist()
 
 
 def start_report_refresh(
