@@ -22,8 +22,8 @@ import numpy as np
 import regex
 from tokenizers import Tokenizer
 
-#: Cached chunks and words; the cache starts afresh beyond it.
-CACHE_ENTRIES = 700_000
+#: Cached chunks and words; beyond it, only those in use are kept.
+CACHE_ENTRIES = 1_000_000
 #: Longer words are merged one by one, shorter ones many at a time.
 LONG_WORD = 64
 _NONE = np.int64(1) << 60
@@ -233,8 +233,7 @@ class TextEncoder:
         wanted = set().union(*parts)
         missing = wanted.difference(self._chunks)
         if len(self._chunks) + len(missing) > CACHE_ENTRIES:
-            self._chunks.clear()
-            missing = wanted
+            self._chunks = {c: self._chunks[c] for c in wanted.difference(missing)}
         self._learn(missing)
         known = self._chunks.__getitem__
         return [b"".join(map(known, part)) for part in parts]
