@@ -39,10 +39,14 @@ def rolling_hash(data: np.ndarray) -> np.ndarray:
 def chunk_starts(data: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Where chunks start in joined texts that themselves start at ``first``."""
     cut = np.nonzero(rolling_hash(data) >> np.uint32(32 - BOUNDARY_BITS) == 0)[0] + 1
-    starts = np.union1d(cut[cut < len(data)], first)
-    # Boundaries closer than the least length are left out, except where a text starts.
-    while len(close := np.nonzero((np.diff(starts) < MIN_CHUNK) & ~np.isin(starts[1:], first))[0] + 1):
-        starts = np.delete(starts, close[np.diff(close, prepend=-1) > 1])
+    places = np.union1d(cut[cut < len(data)], first)
+    # Boundaries closer to the last one than the least length are left out, except where a text starts.
+    kept, last = [], 0
+    for place, begins in zip(places.tolist(), np.isin(places, first, assume_unique=True).tolist()):
+        if begins or place - last >= MIN_CHUNK:
+            kept.append(place)
+            last = place
+    starts = np.array(kept)
     lengths = np.diff(starts, append=len(data))
     long = np.nonzero(lengths > MAX_CHUNK)[0]
     return np.union1d(starts, np.concatenate([np.arange(starts[i], starts[i] + lengths[i], MAX_CHUNK) for i in long])) if len(long) else starts
