@@ -132,7 +132,8 @@ def train(rows: list[tuple[str, int]], steps: int = 60, rate: float = 0.5, decay
     """Fit the field to labelled texts by gradient steps on the tags' likelihood."""
     # Near copies would count as independent evidence; they mostly share the least hash of a word pair.
     rows = sorted({(_least_pair(text), label): (text, label) for text, label in sorted(rows)}.values())
-    split = [[features(w) for w in _WORD.findall(text)] for text, _ in rows]
+    known = {w: features(w) for w in set(chain.from_iterable(_WORD.findall(text) for text, _ in rows))}
+    split = [[known[w] for w in _WORD.findall(text)] for text, _ in rows]
     labels = [label for _, label in rows]
     if len(set(labels)) < 2:
         return ToxicityField()
