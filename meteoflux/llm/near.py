@@ -28,6 +28,8 @@ from meteoflux.llm.tables import documents, saved, slices, texts
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 16, 3
+#: The first turns take a part of the bands each, so that large groups are mostly connected after few comparisons.
+PARTS = 4
 #: Pairs that agree in a smaller share of draws are not compared word by word; a pair of the
 #: least similarity wanted falls below this once in tens of thousands.
 AGREEMENT = 0.55
@@ -170,7 +172,7 @@ def signatures(rows: DataFrame, frequencies: np.ndarray) -> DataFrame:
 
 
 def shared_buckets(signed: DataFrame) -> DataFrame:
-    """``bucket`` and ``row`` for every bucket that holds several texts.
+    """``bucket``, ``part`` and ``row`` for every bucket that holds several texts.
 
     There is one for each value of a band, and one for each pair of values of
     neighbouring bands, which only closely similar texts share.
@@ -178,7 +180,7 @@ def shared_buckets(signed: DataFrame) -> DataFrame:
     following = F.concat(F.slice("bands", 2, BANDS - 1), F.slice("bands", 1, 1))
     alone = F.transform("bands", lambda band, i: F.xxhash64(i, band))
     paired = F.transform(F.arrays_zip(F.col("bands").alias("x"), following.alias("y")), lambda z, i: F.xxhash64(i, z["x"], z["y"]))
-    buckets = signed.select("row", F.explode(F.concat(alone, paired)).alias("bucket"))
+    buckets = signed.select("row", F.posexplode(F.concat(alone, paired)).alias("part", "bucket")).withColumn("part", F.col("part") % PARTS)
     several = buckets.groupBy("bucket").agg(F.min("row").alias("first"), F.max("row").alias("last")).where("first < last")
     return buckets.join(several.select("bucket"), "bucket")
 
@@ -187,14 +189,16 @@ def candidate_pairs(buckets: DataFrame, components: DataFrame | None, turn: int)
     """``a`` and ``b``: in each bucket, one text with all that aren't connected with it yet.
 
     Which text that is changes from turn to turn and from bucket to bucket, but
-    for the first turn, when it is the one of the lowest row: then copies of one
+    for the first turns, when it is the one of the lowest row: then copies of one
     original mostly meet the same text everywhere.
     """
+    if turn < PARTS:
+        buckets = buckets.where(F.col("part") == turn)
     if components is None:
         members = buckets.withColumn("component", F.col("row"))
     else:
         members = buckets.join(components.withColumnRenamed("node", "row"), "row", "left").withColumn("component", F.coalesce("component", "row"))
-    order = F.xxhash64("row", "bucket", F.lit(turn)) if turn else F.col("row")
+    order = F.xxhash64("row", "bucket", F.lit(turn)) if turn >= PARTS else F.col("row")
     chosen = members.groupBy("bucket").agg(
         F.min(F.struct(order.alias("order"), "row", "component")).alias("one"), F.min("component").alias("low"), F.max("component").alias("high")
     )
@@ -205,17 +209,23 @@ def candidate_pairs(buckets: DataFrame, components: DataFrame | None, turn: int)
 def all_links(texts_by_row: DataFrame, signed: DataFrame, frequencies: np.ndarray, least: float) -> tuple[DataFrame, DataFrame]:
     """Links between similar texts, and the components that they form.
 
-    Turns go on until one finds no link between components.
+    Turns go on until one over all bands finds no link between components.
     """
     buckets = saved(shared_buckets(signed), "near-duplicates")
+    # Most texts share no bucket; the others are taken out once instead of in every turn.
+    company = buckets.select("row").distinct()
+    texts_by_row = saved(texts_by_row.join(company, "row", "left_semi"), "near-duplicates")
+    signed = saved(signed.select("row", "draws").join(company, "row", "left_semi"), "near-duplicates")
     links = components = None
     for turn in itertools.count():
         pairs = candidate_pairs(buckets, components, turn)
         new = saved(similar_pairs(texts_by_row, pairs, signed, frequencies, least), "near-duplicates")
-        if links is not None and new.isEmpty():
+        found = not new.isEmpty()
+        if found or links is None:
+            links = new if links is None else links.unionByName(new)
+            components = connected_components(links)
+        if turn >= PARTS and not found:
             return links, components
-        links = new if links is None else links.unionByName(new)
-        components = connected_components(links)
 
 
 def similar_pairs(texts_by_row: DataFrame, pairs: DataFrame, signed: DataFrame, frequencies: np.ndarray, least: float) -> DataFrame:
