@@ -9,7 +9,8 @@ least 0.8 are linked. Linked documents form a group.
 
 Identical texts are put together first. Documents that agree in a band aren't
 compared all with all: in each turn one of them is compared with those not yet
-connected with it, until a turn connects nothing more.
+connected with it, until a turn connects nothing more. The first turn takes the
+text that shares most with others, which is mostly the original of its copies.
 """
 
 from __future__ import annotations
@@ -28,8 +29,6 @@ from meteoflux.llm.tables import documents, saved, slices, texts
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 16, 3
-#: The first turns take a part of the bands each, so that large groups are mostly connected after few comparisons.
-PARTS = 4
 #: Pairs that agree in a smaller share of draws are not compared word by word; a pair of the
 #: least similarity wanted falls below this once in tens of thousands.
 AGREEMENT = 0.55
@@ -171,89 +170,88 @@ def signatures(rows: DataFrame, frequencies: np.ndarray) -> DataFrame:
     return rows.select("row", "text").mapInArrow(sign, "row long, bands array<long>, draws binary")
 
 
-def shared_buckets(signed: DataFrame) -> DataFrame:
-    """``bucket``, ``part`` and ``row`` for every bucket that holds several texts.
+def bucket_members(signed: DataFrame) -> DataFrame:
+    """``bucket, row, draws, component, company`` for every bucket that holds several texts.
 
     There is one for each value of a band, and one for each pair of values of
-    neighbouring bands, which only closely similar texts share.
+    neighbouring bands, which only closely similar texts share. Each text starts
+    as its own component. ``company`` is the number of texts in all of its
+    buckets: edited copies keep most draws of their original, so the original
+    has the most.
     """
     following = F.concat(F.slice("bands", 2, BANDS - 1), F.slice("bands", 1, 1))
     alone = F.transform("bands", lambda band, i: F.xxhash64(i, band))
     paired = F.transform(F.arrays_zip(F.col("bands").alias("x"), following.alias("y")), lambda z, i: F.xxhash64(i, z["x"], z["y"]))
-    buckets = signed.select("row", F.posexplode(F.concat(alone, paired)).alias("part", "bucket")).withColumn("part", F.col("part") % PARTS)
-    several = buckets.groupBy("bucket").agg(F.min("row").alias("first"), F.max("row").alias("last")).where("first < last")
-    return buckets.join(several.select("bucket"), "bucket")
+    buckets = signed.select("row", F.explode(F.concat(alone, paired)).alias("bucket"))
+    several = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    shared = saved(buckets.join(several, "bucket"), "near-duplicates")
+    company = shared.groupBy("row").agg(F.sum("n").alias("company"))
+    known = saved(signed.select("row", "draws").join(company, "row"), "near-duplicates")
+    return saved(shared.drop("n").join(known, "row").withColumn("component", F.col("row")), "near-duplicates")
 
 
-def candidate_pairs(buckets: DataFrame, components: DataFrame | None, turn: int) -> DataFrame:
-    """``a`` and ``b``: in each bucket, one text with all that aren't connected with it yet.
+def candidate_pairs(members: DataFrame, turn: int) -> DataFrame:
+    """``one`` and ``row`` with their components: in each bucket, one text with all that aren't connected with it yet.
 
-    Which text that is changes from turn to turn and from bucket to bucket, but
-    for the first turns, when it is the one of the lowest row: then copies of one
-    original mostly meet the same text everywhere.
+    In the first turn that is the text with the most company, later any,
+    another one from turn to turn and from bucket to bucket.
     """
-    if turn < PARTS:
-        buckets = buckets.where(F.col("part") == turn)
-    if components is None:
-        members = buckets.withColumn("component", F.col("row"))
-    else:
-        members = buckets.join(components.withColumnRenamed("node", "row"), "row", "left").withColumn("component", F.coalesce("component", "row"))
-    order = F.xxhash64("row", "bucket", F.lit(turn)) if turn >= PARTS else F.col("row")
+    order = F.xxhash64("row", "bucket", F.lit(turn)) if turn else -F.col("company")
     chosen = members.groupBy("bucket").agg(
-        F.min(F.struct(order.alias("order"), "row", "component")).alias("one"), F.min("component").alias("low"), F.max("component").alias("high")
+        F.min(F.struct(order.alias("order"), "row", "component", "draws")).alias("one"), F.min("component").alias("low"), F.max("component").alias("high")
     )
     pairs = members.join(chosen.where("low < high").select("bucket", "one"), "bucket").where(F.col("component") != F.col("one.component"))
-    return pairs.select(F.least("row", "one.row").alias("a"), F.greatest("row", "one.row").alias("b")).distinct()
+
+    def agreeing(batches):
+        for batch in batches:
+            one, two = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, BANDS * ROWS) for c in ("draws", "one_draws"))
+            yield batch.select(["one", "row", "one_component", "component"]).filter(pa.array((one == two).mean(1) >= AGREEMENT))
+
+    sides = pairs.select(
+        F.col("one.row").alias("one"), "row", F.col("one.component").alias("one_component"), "component", "draws", F.col("one.draws").alias("one_draws")
+    )
+    return sides.mapInArrow(agreeing, "one long, row long, one_component long, component long").distinct()
 
 
 def all_links(texts_by_row: DataFrame, signed: DataFrame, frequencies: np.ndarray, least: float) -> tuple[DataFrame, DataFrame]:
-    """Links between similar texts, and the components that they form.
+    """Links between similar texts (``a, b``), and the components that they form (``node, component``).
 
-    Turns go on until one over all bands finds no link between components.
+    Turns go on until one with texts chosen at random finds no link between components.
     """
-    buckets = saved(shared_buckets(signed), "near-duplicates")
+    members = bucket_members(signed)
     # Most texts share no bucket; the others are taken out once instead of in every turn.
-    company = buckets.select("row").distinct()
-    texts_by_row = saved(texts_by_row.join(company, "row", "left_semi"), "near-duplicates")
-    signed = saved(signed.select("row", "draws").join(company, "row", "left_semi"), "near-duplicates")
-    links = components = None
+    texts_by_row = saved(texts_by_row.join(members.select("row").distinct(), "row", "left_semi"), "near-duplicates")
+    links = None
     for turn in itertools.count():
-        pairs = candidate_pairs(buckets, components, turn)
-        new = saved(similar_pairs(texts_by_row, pairs, signed, frequencies, least), "near-duplicates")
-        found = not new.isEmpty()
-        if found or links is None:
-            links = new if links is None else links.unionByName(new)
-            components = connected_components(links)
-        if turn >= PARTS and not found:
-            return links, components
-
-
-def similar_pairs(texts_by_row: DataFrame, pairs: DataFrame, signed: DataFrame, frequencies: np.ndarray, least: float) -> DataFrame:
-    """Those of ``pairs`` whose weighted Jaccard similarity is at least ``least``, with it."""
+        new = saved(similar_pairs(texts_by_row, candidate_pairs(members, turn), frequencies, least), "near-duplicates")
+        links = new if links is None else links.unionByName(new)
+        if not new.isEmpty():
+            joined = connected_components(new.select(F.col("one_component").alias("a"), F.col("component").alias("b")))
+            moved = members.join(joined.select(F.col("node").alias("component"), F.col("component").alias("whole")), "component", "left")
+            members = saved(moved.withColumn("component", F.coalesce("whole", "component")).drop("whole"), "near-duplicates")
+        elif turn:
+            pairs = links.select(F.least("one", "row").alias("a"), F.greatest("one", "row").alias("b")).distinct()
+            return pairs, members.select(F.col("row").alias("node"), "component").distinct()
+
+
+def similar_pairs(texts_by_row: DataFrame, pairs: DataFrame, frequencies: np.ndarray, least: float) -> DataFrame:
+    """Those of ``pairs`` (texts ``one`` and ``row``) whose weighted Jaccard similarity is at least ``least``."""
     table = texts_by_row.sparkSession.sparkContext.broadcast(word_weights(frequencies))
-    draws = signed.select("row", "draws")
-
-    def agreeing(batches):
-        for batch in batches:
-            one, two = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, BANDS * ROWS) for c in ("draws_a", "draws_b"))
-            alike = (one == two).mean(1) >= AGREEMENT
-            yield batch.select(["a", "b"]).filter(pa.array(alike))
 
     def compare(batches):
         words, weights = Words(), table.value
-        for batch, values in slices(batches, "text_b"):
-            sides = [[shingles(w, weights) for w in words.hashes([v.split() for v in side])] for side in (batch.column("text_a").to_pylist(), values)]
-            alike = np.array([similarity(x, y) for x, y in zip(*sides)])
-            kept = batch.select(["a", "b"]).append_column("similarity", pa.array(alike, pa.float64()))
-            yield kept.filter(pa.array(alike >= least))
-
-    def attach(pairs: DataFrame, rows: DataFrame, column: str) -> DataFrame:
-        for side in ("a", "b"):
-            pairs = pairs.join(rows.select(F.col("row").alias(side), F.col(column).alias(f"{column}_{side}")), side)
-        return pairs
-
-    close = saved(attach(pairs, draws, "draws").mapInArrow(agreeing, "a long, b long"), "near-duplicates")
-    return attach(close, texts_by_row, "text").mapInArrow(compare, "a long, b long, similarity double")
+
+        for batch, values in slices(batches):
+            # A text is often compared with many.
+            ones = batch.column("one_text").to_pylist()
+            distinct = list({*ones, *values})
+            known = {text: shingles(own, weights) for text, own in zip(distinct, words.hashes([v.split() for v in distinct]))}
+            alike = [similarity(known[one], known[other]) >= least for one, other in zip(ones, values)]
+            yield batch.drop_columns(["one_text", "text"]).filter(pa.array(alike, pa.bool_()))
+
+    # The text that occurs in many pairs comes first, so that the comparisons are dealt by the other.
+    first = pairs.join(texts_by_row.select(F.col("row").alias("one"), F.col("text").alias("one_text")), "one")
+    return first.join(texts_by_row, "row").select(*pairs.columns, "one_text", "text").mapInArrow(compare, pairs.schema)
 
 
 def near_duplicates(docs: DataFrame, least: float = SIMILARITY, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
