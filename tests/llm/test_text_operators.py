@@ -113,6 +113,20 @@ def test_exact_duplicates_keep_the_smallest_id_even_when_hashes_collide(spark):
         assert {r.doc_id: r.text_sha256 for r in found}[5] == hashlib.sha256(b"a b").hexdigest()
 
 
+def test_copies_that_only_resemble_their_original_share_its_class(spark):
+    """Each copy has its own edits, so two copies are less alike than the similarity wanted."""
+    original = prose(400, 70).split()
+    copies = []
+    for k in range(60):
+        edited = list(original)
+        for place in range(k % 50, 400, 57):
+            edited[place] = f"edit{k}x{place}"
+        copies.append(" ".join(edited))
+    found = near.near_duplicates(frame(spark, [*copies, " ".join(original), prose(400, 71)])).collect()
+    assert {x.doc_id: x.class_id for x in found} == {**dict.fromkeys(range(61), 0), 61: 61}
+    assert [x.doc_id for x in sorted(found) if x.kept] == [0, 61]
+
+
 def test_near_duplicates_equal_brute_force(spark):
     r = random.Random(3)
     texts = []
