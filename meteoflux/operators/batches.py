@@ -35,11 +35,10 @@ def latest_deliveries(landed: DataFrame) -> DataFrame:
     are all kept, once per (batch_id, seq).
 
     The winner per reading is a ``max(struct(batch_id, seq, ...))`` aggregate, so
-    re-deliveries are combined map-side before the shuffle.
+    re-deliveries and repeated landings are combined map-side before the shuffle.
     """
-    once = distinct_deliveries(landed)
-    keyed = once.where(F.col("station_id").isNotNull() & F.col("timestamp").isNotNull())
-    unkeyed = once.where(F.col("station_id").isNull() | F.col("timestamp").isNull())
+    keyed = landed.where(F.col("station_id").isNotNull() & F.col("timestamp").isNotNull())
+    unkeyed = distinct_deliveries(landed.where(F.col("station_id").isNull() | F.col("timestamp").isNull()))
     latest = F.max(F.struct("batch_id", "seq", "temperature")).alias("w")
     winners = keyed.groupBy("station_id", "timestamp").agg(latest).select(
         "station_id", "timestamp", "w.temperature", "w.batch_id", "w.seq"
