@@ -1,9 +1,10 @@
 """Passages that several documents share, by content-defined chunking.
 
-A gear rolling hash over the bytes of a text sets chunk boundaries, so that they
-depend on the bytes just before them only: text inserted earlier moves chunks
-but doesn't change them. Chunks meet by digest. Neighbouring chunks that other
-documents hold too form a repeated passage.
+Chunk boundaries stand where a gear rolling hash over the bytes of a text is
+least among its neighbours, so that they depend on the bytes close to them only:
+text inserted earlier moves chunks but doesn't change them, and boundaries are
+never far apart. Chunks meet by digest. Neighbouring chunks that other documents
+hold too form a repeated passage.
 """
 
 from __future__ import annotations
@@ -15,11 +16,14 @@ from pyspark.sql import functions as F
 
 from meteoflux.llm.tables import documents, slices, texts
 
-#: A boundary follows where this many upper bits of the rolling hash are zero: chunks of about 32 bytes.
-BOUNDARY_BITS = 5
-MIN_CHUNK, MAX_CHUNK = 8, 1024
+#: A boundary follows where the rolling hash is least among so many bytes on either side: chunks of about 40 bytes.
+REACH = 20
+#: Bytes that a value of the rolling hash covers.
+HASHED = 8
+#: Longer chunks, which are common only where text repeats itself within the reach, are cut.
+MAX_CHUNK = 64
 #: Shorter repeated passages are not reported. A passage's first and last chunks reach
-#: beyond it, so about 60 bytes more must be equal.
+#: beyond it, so about 90 bytes more must be equal.
 MIN_PASSAGE = 100
 
 _random = np.random.default_rng(20)
@@ -29,27 +33,45 @@ del _random
 
 
 def rolling_hash(data: np.ndarray) -> np.ndarray:
-    """At each byte, the sum of the gear values of the last 32 bytes, each shifted by its distance."""
-    total = _GEAR[data]
-    for step in (1, 2, 4, 8, 16):  # after each step a value covers twice as many bytes
+    """At each byte, the sum of the gear values of the last ``HASHED`` bytes, each shifted by its distance."""
+    total, step = _GEAR[data], 1
+    while step < HASHED:  # after each step a value covers twice as many bytes
         total[step:] += total[:-step] << np.uint32(step)
+        step *= 2
     return total
 
 
-def chunk_starts(data: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Where chunks start in joined texts that themselves start at ``first``."""
-    cut = np.nonzero(rolling_hash(data) >> np.uint32(32 - BOUNDARY_BITS) == 0)[0] + 1
-    places = np.union1d(cut[cut < len(data)], first)
-    # Boundaries closer to the last one than the least length are left out, except where a text starts.
-    kept, last = [], 0
-    for place, begins in zip(places.tolist(), np.isin(places, first, assume_unique=True).tolist()):
-        if begins or place - last >= MIN_CHUNK:
-            kept.append(place)
-            last = place
-    starts = np.array(kept)
-    lengths = np.diff(starts, append=len(data))
-    long = np.nonzero(lengths > MAX_CHUNK)[0]
-    return np.union1d(starts, np.concatenate([np.arange(starts[i], starts[i] + lengths[i], MAX_CHUNK) for i in long])) if len(long) else starts
+def least_of(values: np.ndarray, size: int) -> np.ndarray:
+    """The least of each ``size`` neighbouring values, at the place of the first."""
+    covered = 1
+    while covered < size:
+        step = min(covered, size - covered)
+        values = np.minimum(values[:-step], values[step:])
+        covered += step
+    return values
+
+
+def chunk_starts(raw: list[bytes]) -> np.ndarray:
+    """Where chunks start in the joined texts; a text's own chunks don't depend on the others."""
+    lengths = np.fromiter(map(len, raw), np.int64, len(raw))
+    begin = np.cumsum(lengths) - lengths
+    # Gaps keep the texts apart; there, and where a value would cover bytes of a gap, no boundary follows.
+    gap = bytes(REACH)
+    values = rolling_hash(np.frombuffer(gap.join([b"", *raw, b""]), np.uint8))
+    apart = begin + REACH * np.arange(1, len(raw) + 1)
+    highest = np.iinfo(np.uint32).max
+    values[(apart[:, None] + np.arange(-REACH, HASHED - 1)).ravel()] = highest
+    values[-REACH:] = highest
+    around = least_of(values, REACH)
+    # Of equal values the first counts, so a repeated byte makes no boundaries.
+    own = values[REACH:-REACH]
+    cut = np.nonzero((own < around[: len(own)]) & (own <= around[REACH + 1 :][: len(own)]))[0] + REACH
+    text = np.searchsorted(apart, cut, "right") - 1
+    cut = cut - REACH * (text + 1) + 1
+    starts = np.union1d(cut[cut < lengths.sum()], begin[lengths > 0])
+    spans = np.diff(starts, append=lengths.sum())
+    long = np.nonzero(spans > MAX_CHUNK)[0]
+    return np.union1d(starts, np.concatenate([np.arange(starts[i], starts[i] + spans[i], MAX_CHUNK) for i in long])) if len(long) else starts
 
 
 def digests(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -72,7 +94,7 @@ def cut_chunks(docs: DataFrame) -> DataFrame:
             if not len(data):
                 continue
             begin = np.cumsum(lengths) - lengths
-            starts = chunk_starts(data, begin[lengths > 0])
+            starts = chunk_starts(raw)
             one, two = digests(data, starts)
             own = np.searchsorted(begin, starts, "right") - 1  # an empty text starts where the next one does
             yield pa.RecordBatch.from_arrays(

@@ -167,6 +167,13 @@ def test_shared_passages_are_found_wherever_they_stand(spark):
         assert r.first_doc_id == 0 and r.kept == (r.doc_id == 0)
 
 
+def test_passages_of_fifty_one_words_are_not_missed(spark):
+    n = 1000
+    texts = [f"{prose(15, 10_000 + i, 9000)} {prose(51, 50_000 + i % n, 9000)} {prose(15, 20_000 + i, 9000)}" for i in range(2 * n)]
+    found = {r.doc_id for r in substrings.repeated_passages(frame(spark, texts)).collect()}
+    assert found == set(range(2 * n))
+
+
 # Licences
 
 
