@@ -113,9 +113,11 @@ def repeated_passages(docs: DataFrame, min_passage: int = MIN_PASSAGE, id_col: s
     """Passages that other documents hold too: ``doc_id, start, end, first_doc_id, kept``.
 
     ``start`` and ``end`` are bytes of the UTF-8 text. ``first_doc_id`` is the
-    smallest id among the documents that share a part of the passage; ``kept``
-    is true there, so that removing the other rows' passages leaves one of
-    each. Rows that share an id, or have none, count as one document.
+    smallest id among the documents that share the passage; ``kept`` is true
+    there, so that removing the other rows' passages leaves one of each.
+    Passages with different first documents may adjoin; the
+    least length holds for all that adjoin together. Rows that share an id, or
+    have none, count as one document.
     """
     none = -(1 << 63)  # stands for a null id, which min and max would pass over
     rows = texts(docs, id_col, text_col).withColumn("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(none)))
@@ -129,14 +131,37 @@ def repeated_passages(docs: DataFrame, min_passage: int = MIN_PASSAGE, id_col: s
     )
     found = chunks.join(shared, ["digest", "digest_more"]).withColumn("end", F.col("start") + F.col("length"))
     in_text = Window.partitionBy("doc_id").orderBy("start", "end")
-    reached = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
-    passage = F.sum(F.when(F.col("start") <= F.col("reached"), 0).otherwise(1)).over(in_text.rowsBetween(Window.unboundedPreceding, 0))
+    so_far = in_text.rowsBetween(Window.unboundedPreceding, 0)
+    apart = F.coalesce(F.col("start") > F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1)), F.lit(True))
+    parted = F.col("apart") | (F.col("first_doc_id") != F.lag("first_doc_id").over(in_text))
+    parts = (
+        found.withColumn("apart", apart)
+        .withColumn("parted", parted)
+        .withColumns({"run": F.count_if("apart").over(so_far), "part": F.count_if("parted").over(so_far)})
+        .groupBy("doc_id", "run", "part")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("first_doc_id").alias("first_doc_id"))
+        .withColumn("own", F.col("first_doc_id") == F.col("doc_id"))
+    )
+    # Common phrases part a passage too. They go with what stands around them, but what occurs here first is always kept.
+    run, in_run = Window.partitionBy("doc_id", "run"), Window.partitionBy("doc_id", "run").orderBy("part")
+    stretch = Window.partitionBy("doc_id", "run", "stretch")
+    length = F.col("end") - F.col("start")
+    first = (
+        F.when(F.col("own") | (F.col("any_own") & (F.col("stretch_length") < min_passage)), F.col("doc_id"))
+        .when(length < min_passage, F.col("longest"))
+        .otherwise(F.col("first_doc_id"))
+    )
     return (
-        found.withColumn("reached", reached)
-        .withColumn("passage", passage)
-        .groupBy("doc_id", "passage")
+        parts.withColumns({"run_length": F.max("end").over(run) - F.min("start").over(run), "any_own": F.max("own").over(run)})
+        .where(F.col("run_length") >= min_passage)
+        .withColumn("turned", F.coalesce(F.col("own") != F.lag("own").over(in_run), F.lit(False)))
+        .withColumn("stretch", F.count_if("turned").over(in_run))
+        .withColumns({"stretch_length": F.max("end").over(stretch) - F.min("start").over(stretch), "longest": F.max_by("first_doc_id", length).over(stretch)})
+        .withColumn("first_doc_id", first)
+        .withColumn("parted", F.coalesce(F.col("first_doc_id") != F.lag("first_doc_id").over(in_run), F.lit(False)))
+        .withColumn("passage", F.count_if("parted").over(in_run))
+        .groupBy("doc_id", "run", "passage")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("first_doc_id").alias("first_doc_id"))
-        .where(F.col("end") - F.col("start") >= min_passage)
         .select(
             F.nullif("doc_id", F.lit(none)).alias("doc_id"), "start", "end", F.nullif("first_doc_id", F.lit(none)).alias("first_doc_id"),
             (F.col("doc_id") == F.col("first_doc_id")).alias("kept"),

@@ -167,6 +167,26 @@ def test_shared_passages_are_found_wherever_they_stand(spark):
         assert r.first_doc_id == 0 and r.kept == (r.doc_id == 0)
 
 
+def test_every_shared_passage_keeps_one_copy_where_passages_adjoin(spark):
+    first, second = prose(80, 990, 9000), prose(80, 991, 9000)
+    held = {1: first, 5: f"{first} {second}", 7: f"{first} {second}", 9: second}
+    texts = {i: f"{prose(40, i, 9000)} {passage} {prose(40, 100 + i, 9000)}".encode() for i, passage in held.items()}
+    docs = spark.createDataFrame([(i, t.decode()) for i, t in texts.items()], "doc_id long, text string")
+    left = {i: bytearray(t) for i, t in texts.items()}
+    for r in substrings.repeated_passages(docs).where("not kept").collect():
+        left[r.doc_id][r.start : r.end] = b"\0" * (r.end - r.start)
+    for passage in (first, second):
+        middle = passage[200:300].encode()
+        assert sum(middle in bytes(t) for t in left.values()) == 1
+
+
+def test_a_phrase_known_from_elsewhere_leaves_no_hole_in_the_kept_passage(spark):
+    passage = prose(100, 992, 9000)
+    texts = [f"{prose(40, 1, 9000)} {passage[250:340]} {prose(40, 2, 9000)}", *(f"{prose(40, i, 9000)} {passage} {prose(40, 100 + i, 9000)}" for i in (3, 4))]
+    found = sorted(substrings.repeated_passages(frame(spark, texts)).collect())
+    assert [(r.doc_id, r.first_doc_id, r.kept) for r in found] == [(1, 1, True), (2, 1, False)]
+
+
 def test_passages_of_fifty_one_words_are_not_missed(spark):
     n = 1000
     texts = [f"{prose(15, 10_000 + i, 9000)} {prose(51, 50_000 + i % n, 9000)} {prose(15, 20_000 + i, 9000)}" for i in range(2 * n)]
