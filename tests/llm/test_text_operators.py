@@ -7,6 +7,7 @@ import itertools
 import os
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -348,6 +349,38 @@ def test_language_model_is_a_distribution_and_beats_single_counts(spark):
     assert sum(p) == pytest.approx(1)
 
 
+def test_language_model_scores_words_by_those_before_them(spark):
+    r = random.Random(11)
+    followers = [[r.randrange(300) for _ in range(3)] for _ in range(300)]  # each made-up word has three that follow it
+
+    def chain():
+        word, words = r.randrange(300), []
+        for _ in range(200):
+            words.append(f"w{word}")
+            word = r.choice(followers[word])
+        return words
+
+    texts = [chain() for _ in range(100)]
+    held = [i for i in range(100) if zlib.crc32(str(i).encode()) % 5 == 1]
+    for original, other in zip(held[::2], held[1::2]):
+        texts[other] = r.sample(texts[original], 200)
+    rows = {x.doc_id: x for x in language_model.score_documents(frame(spark, [" ".join(t) for t in texts])).collect()}
+    for original, other in zip(held[::2], held[1::2]):
+        assert rows[original].held_out and rows[other].held_out
+        assert rows[original].score > rows[other].score + 100
+
+
+def test_probabilities_after_each_word_add_up_to_one(spark):
+    r = random.Random(12)
+    counts = Counter((r.randrange(5), int(r.paretovariate(0.7)) % 20) for _ in range(600))
+    pairs = spark.createDataFrame([(c, w, counts[c, w]) for c in range(6) for w in range(21)], "context long, word_id long, n long")
+    words = [(w, b"" if w == 20 else b"w%d" % w, sum(counts[c, w] for c in range(5))) for w in range(21)]
+    found = language_model.pair_probabilities(pairs, spark.createDataFrame(words, "word_id long, word binary, word_n long")).collect()
+    assert len(found) == 6 * 21
+    for context in range(6):
+        assert sum(10**x.log10_p for x in found if x.context == context) == pytest.approx(1)
+
+
 def test_seating_grows_as_expected():
     random_ = np.random.default_rng(3)
     tables = language_model.seat(np.full(4000, 50), np.full(4000, 1.0), 0.0, random_)
