@@ -40,7 +40,7 @@ _STRICT = {"allowSingleQuotes": "false"}
 _CANONICAL = (
     r'^\{"timestamp": "[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]", '
     r'"station_id": (0|-?[1-9][0-9]{0,8}), '
-    r'"temperature": (-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|NaN)\}$'
+    r'"temperature": (-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|NaN)\}\z'
 )
 # '{"timestamp": "' is 15 characters; the time text is 19; '", "station_id": ' is 17.
 _TS_START, _TS_LEN, _ID_START = 16, 19, 16 + 19 + 17

@@ -4,9 +4,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An ASCII decimal number: optional sign, digits, optional fraction, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?\z"
 # Surrounding white space, stripped before a cell or summary field is read.
-_EDGE_SPACE = r"^\s+|\s+$"
+_EDGE_SPACE = r"^\s+|\s+\z"
 
 
 def strip_space(text: Column) -> Column:

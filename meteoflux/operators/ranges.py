@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -20,6 +20,15 @@ def _bucket(x: Column, width: Column) -> Column:
     return F.floor(x / width).cast("long")
 
 
+def merged_ranges(ranges: DataFrame, keys: Sequence[str], lo: str, hi: str) -> DataFrame:
+    """Ranges [lo, hi) of the same keys with those that overlap or adjoin made one; empty ranges are dropped."""
+    order = Window.partitionBy(*keys).orderBy(lo, hi)
+    reached = F.max(hi).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = ranges.where(F.col(hi) > F.col(lo)).withColumn("_apart", F.coalesce(F.col(lo) > reached, F.lit(True)))
+    numbered = apart.withColumn("_run", F.count_if("_apart").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return numbered.groupBy(*keys, "_run").agg(F.min(lo).alias(lo), F.max(hi).alias(hi)).drop("_run")
+
+
 def join_points_to_ranges(
     points: DataFrame,
     point: str,

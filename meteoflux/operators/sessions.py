@@ -11,34 +11,49 @@ buckets, whose number grows with the time span, not with the data volume.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 QUIET_SECONDS = 120
 
 
+def arrival_bucket(time: Column, gap_seconds: int = QUIET_SECONDS) -> Column:
+    """The number of the gap-wide bucket that an arrival time falls in."""
+    return F.floor(F.unix_micros(time) / F.lit(gap_seconds * 1_000_000))
+
+
 def arrival_buckets(arrivals: DataFrame, time_col: str = "timestamp", gap_seconds: int = QUIET_SECONDS) -> DataFrame:
     """Per topic and gap-wide bucket: first and last arrival (micros) and message count."""
     t = F.unix_micros(F.col(time_col))
-    width = gap_seconds * 1_000_000
     return (
         arrivals.where(F.col(time_col).isNotNull())
-        .groupBy("topic", F.floor(t / F.lit(width)).alias("bucket"))
+        .groupBy("topic", arrival_bucket(F.col(time_col), gap_seconds).alias("bucket"))
         .agg(F.min(t).alias("first_us"), F.max(t).alias("last_us"), F.count(F.lit(1)).alias("messages"))
     )
 
 
-def sessions_from_buckets(buckets: DataFrame, gap_seconds: int = QUIET_SECONDS) -> DataFrame:
-    """Merge bucket summaries (topic, bucket, first_us, last_us, messages) into sessions."""
+def _numbered_sessions(buckets: DataFrame, gap_seconds: int) -> DataFrame:
+    """``buckets`` with ``_session``, the number of the session that each belongs to within its topic."""
     gap = gap_seconds * 1_000_000
     order = Window.partitionBy("topic").orderBy("bucket")
     starts = F.when(
         F.lag("last_us").over(order).isNull() | ((F.col("first_us") - F.lag("last_us").over(order)) > gap), 1
     ).otherwise(0)
-    numbered = buckets.withColumn("_new", starts).withColumn(
+    return buckets.withColumn("_new", starts).withColumn(
         "_session", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
-    sessions = numbered.groupBy("topic", "_session").agg(
+
+
+def bucket_sessions(buckets: DataFrame, gap_seconds: int = QUIET_SECONDS) -> DataFrame:
+    """``buckets`` with ``quiet_at``, the moment at which the session of each is followed by quiet."""
+    end = F.max("last_us").over(Window.partitionBy("topic", "_session"))
+    return _numbered_sessions(buckets, gap_seconds).withColumn("quiet_at", F.timestamp_micros(end + gap_seconds * 1_000_000))
+
+
+def sessions_from_buckets(buckets: DataFrame, gap_seconds: int = QUIET_SECONDS) -> DataFrame:
+    """Merge bucket summaries (topic, bucket, first_us, last_us, messages) into sessions."""
+    gap = gap_seconds * 1_000_000
+    sessions = _numbered_sessions(buckets, gap_seconds).groupBy("topic", "_session").agg(
         F.min("first_us").alias("first_us"), F.max("last_us").alias("last_us"), F.sum("messages").alias("messages")
     )
     return sessions.select(

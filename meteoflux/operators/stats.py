@@ -152,6 +152,19 @@ def monthly_median(readings: DataFrame, keys: Sequence[str] = KEYS, value: str =
     return _stats_from_histogram(hist, keys, value, "count", mode=None).select(*keys, "median_temperature")
 
 
+def lower_median(hist: DataFrame, keys: Sequence[str], value: str, count: str = "count") -> DataFrame:
+    """Per group, the smallest value that half of the group's rows or more don't exceed, as ``median``.
+
+    ``hist`` holds distinct non-null values with their counts, so the work per
+    group follows its distinct values.
+    """
+    ordered = Window.partitionBy(*keys).orderBy(value)
+    below = F.sum(count).over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    total = F.sum(count).over(Window.partitionBy(*keys))
+    ranked = hist.withColumn("_below", below).withColumn("_total", total)
+    return ranked.where(2 * F.col("_below") >= F.col("_total")).groupBy(*keys).agg(F.min(value).alias("median"))
+
+
 def approx_monthly_median(
     readings: DataFrame, keys: Sequence[str] = KEYS, value: str = VALUE, accuracy: int = 50_000
 ) -> DataFrame:

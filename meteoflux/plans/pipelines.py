@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from collections import defaultdict
+from collections.abc import Callable, Iterable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +14,9 @@ from meteoflux.operators import reports as R
 from meteoflux.operators import sessions, stats
 from meteoflux.plans import sql_parts
 from meteoflux.schemas import MONTHLY_SUMMARY
+from meteoflux.sources.log import EARLIEST, offsets_json, read_log
 from meteoflux.sources.summary_files import append_summary_csv, read_summary_text
-from meteoflux.sources.tables import new_run_dir, read_table
+from meteoflux.sources.tables import new_run_dir, read_table, table_path
 
 TOPIC = "temperature"
 
@@ -26,48 +30,63 @@ def _commits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_poll(
-    spark: SparkSession, log: DataFrame, commits: DataFrame, summary_dir: str, commits_out: str, topic: str = TOPIC
+    spark: SparkSession,
+    read: Callable[..., DataFrame],
+    commits: DataFrame,
+    summary_dir: str,
+    commits_out: str,
+    topic: str = TOPIC,
+    partitions: Iterable[int] = (),
 ) -> bool:
     """One poll of the processor.
 
-    Reads each partition from its saved position to the end of the log as it
-    is now (a predicate on partition and offset that the scan can skip on), summarises the new readings per station and month, appends the
-    rows as CSV to ``summary_dir`` and only then appends a save of the new
-    positions to ``commits_out``. The unread slice is persisted, so the
-    summary and the new positions see exactly the same records. Returns False,
-    writing nothing, when no partition has new records.
+    ``read(starting_offsets=..., ending_offsets=...)`` gives the log between two
+    offsets per partition, as ``sources.log.read_log`` does. The poll fixes its range
+    first, from the saved positions to the largest offsets there are now, and
+    then reads just that range: the new readings are summarised per station and
+    month and appended as CSV to ``summary_dir``, and only then the new positions
+    are saved to ``commits_out``. Records that arrive meanwhile wait for the next
+    poll. Returns False, writing nothing, when no partition has new records.
+    ``partitions`` names all partitions of the topic, which Kafka wants to know.
     """
-    # One row per log partition: the positions become a scan predicate, like Kafka's startingOffsets.
-    saved = {r.partition: r.next_offset for r in M.saved_positions(commits).collect()}
-    unread = log.where(M.position_predicate(saved)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if unread.isEmpty():
-            return False
-        summary = stats.monthly_statistics(M.decode_messages(unread))
-        append_summary_csv(summary, summary_dir)
-        positions = unread.groupBy("partition").agg((F.max("offset") + 1).alias("next_offset"))
-        last_id = commits.select(F.coalesce(F.max("commit_id"), F.lit(0).cast("long"))).scalar()
-        entry = F.struct(F.col("partition").cast("string").alias("partition"), F.col("next_offset"))
-        save = positions.agg(F.sort_array(F.collect_list(entry)).alias("positions")).select(
-            (last_id + 1).cast("long").alias("commit_id"),
-            F.current_timestamp().alias("committed_at"),
-            F.lit(topic).alias("topic"),
-            F.col("positions"),
-        )
-        save.write.mode("append").parquet(commits_out)
-        return True
-    finally:
-        unread.unpersist()
+    # One row per log partition each.
+    starts = dict.fromkeys(partitions, EARLIEST) | {r.partition: r.next_offset for r in M.saved_positions(commits).collect()}
+    new = {r.partition: r.next_offset for r in M.next_offsets(read(starting_offsets=starts, ending_offsets=None)).collect()}
+    if not new:
+        return False
+    batch = read(starting_offsets=dict.fromkeys(new, EARLIEST) | starts, ending_offsets=starts | new)
+    append_summary_csv(stats.monthly_statistics(M.decode_messages(batch)), summary_dir)
+    positions = F.array(*[F.struct(F.lit(str(p)).alias("partition"), F.lit(new[p]).cast("long").alias("next_offset")) for p in sorted(new)])
+    save = commits.agg((F.coalesce(F.max("commit_id"), F.lit(0)) + 1).alias("commit_id")).select(
+        F.col("commit_id").cast("long"), F.current_timestamp().alias("committed_at"), F.lit(topic).alias("topic"), positions.alias("positions")
+    )
+    save.write.mode("append").parquet(commits_out)
+    return True
 
 
 def process_new_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One processor poll over the stored log and saves; returns the rows it appended."""
     run = new_run_dir(spark, "processor")
-    if not run_poll(spark, _log(spark, tables_dir), _commits(spark, tables_dir), f"{run}/summary", f"{run}/offset_commits"):
+    read = partial(read_log, spark, table_path(tables_dir, "temperature_log"))
+    if not run_poll(spark, read, _commits(spark, tables_dir), f"{run}/summary", f"{run}/offset_commits"):
         return spark.createDataFrame([], MONTHLY_SUMMARY)
     return R.typed_summary(read_summary_text(spark, f"{run}/summary"))
 
 
+def next_poll_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The offset range of the next poll of each topic, as Kafka's options take it, and how many records it holds."""
+    log = _log(spark, tables_dir)
+    ranges = M.poll_ranges(log, _commits(spark, tables_dir)).join(log.select("topic").distinct(), "topic", "left_semi")
+    starts, ends = defaultdict(dict), defaultdict(dict)
+    for r in ranges.collect():  # one row per log partition
+        starts[r.topic][r.partition], ends[r.topic][r.partition] = r.start, r.end
+    rows = []
+    for topic in starts:
+        unread = read_log(spark, table_path(tables_dir, "temperature_log"), None, topic, starts[topic], ends[topic])
+        rows.append((topic, offsets_json(topic, starts[topic]), offsets_json(topic, ends[topic]), unread.count()))
+    return spark.createDataFrame(rows, "topic string, starting_offsets string, ending_offsets string, unread long")
+
+
 def log_to_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report series from the whole log, one current summary row per month."""
     summary = stats.monthly_statistics(M.decode_messages(_log(spark, tables_dir)))

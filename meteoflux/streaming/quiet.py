@@ -8,10 +8,11 @@ Spark's state store through ``applyInPandasWithState``:
 * the open burst is closed when the processing-time clock has passed its last
   arrival plus ``gap``, either at a batch or when its processing-time timeout
   fires on an idle stream;
-* without arrivals there is no state and never a signal.
+* without arrivals there is no state and never a signal;
+* a replay takes the whole log in one batch, so its last burst is closed at the end.
 
-Only the arrival time column reaches Python; the per-topic work is vectorised
-with NumPy and bounded by one micro-batch.
+Each task first reduces its arrivals to runs, first and last time and number, so
+that a topic's state gets a few rows per task and not every arrival.
 """
 
 from __future__ import annotations
@@ -52,8 +53,36 @@ def _signal_rows(topic: str, bursts: list[tuple[int, int, int]], gap_us: int) ->
     )
 
 
-def quiet_signals(gap_seconds: int = QUIET_SECONDS):
-    """The stateful function: (topic,), arrival chunks, state -> closed bursts."""
+def merged_runs(first: np.ndarray, last: np.ndarray, messages: np.ndarray, gap_us: int) -> list[tuple[int, int, int]]:
+    """Runs of arrivals (first and last time, number) with those no more than the gap apart made one, in order."""
+    order = np.argsort(first, kind="stable")
+    first, last, messages = first[order], np.maximum.accumulate(last[order]), messages[order]
+    starts = np.concatenate(([0], np.flatnonzero(first[1:] - last[:-1] > gap_us) + 1)) if len(first) else np.empty(0, int)
+    ends = np.append(starts[1:], len(first)) - 1 if len(first) else starts
+    return [(int(first[s]), int(last[e]), int(messages[s : e + 1].sum())) for s, e in zip(starts, ends)]
+
+
+def arrival_runs(gap_seconds: int = QUIET_SECONDS):
+    """The function that reduces a task's arrivals to runs, so that a topic's state sees a few rows per task."""
+    gap_us = gap_seconds * 1_000_000
+
+    def reduce(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for chunk in chunks:
+            for topic, times in chunk.groupby("topic")["arrival_us"]:
+                t = times.to_numpy(dtype="int64")
+                runs = merged_runs(t, t, np.ones(len(t), "int64"), gap_us)
+                yield pd.DataFrame(runs, columns=["first_us", "last_us", "messages"]).assign(topic=topic)
+
+    return reduce
+
+
+def quiet_signals(gap_seconds: int = QUIET_SECONDS, whole: bool = False):
+    """The stateful function: (topic,), chunks of runs, state -> closed bursts.
+
+    A batch may end within a burst, so only a later arrival or the timer closes
+    the last one. Where the batch is known to be ``whole``, with nothing to follow,
+    a last burst that is older than the gap is closed at once.
+    """
     gap_us = gap_seconds * 1_000_000
 
     def detect(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -61,22 +90,16 @@ def quiet_signals(gap_seconds: int = QUIET_SECONDS):
         open_burst = state.get if state.exists else None
         closed: list[tuple[int, int, int]] = []
         if not state.hasTimedOut:
-            parts = [c["arrival_us"].to_numpy(dtype="int64") for c in chunks]
-            times = np.sort(np.concatenate(parts)) if parts else np.empty(0, dtype="int64")
-            if times.size:
-                cuts = np.flatnonzero(np.diff(times) > gap_us) + 1
-                starts = np.concatenate(([0], cuts))
-                ends = np.concatenate((cuts, [times.size]))
-                for s, e in zip(starts, ends):
-                    first, last, n = int(times[s]), int(times[e - 1]), int(e - s)
-                    if open_burst is not None and first - open_burst[1] <= gap_us:
-                        first, n = min(first, open_burst[0]), n + open_burst[2]
-                        last = max(last, open_burst[1])
-                    elif open_burst is not None:
-                        closed.append(tuple(open_burst))
-                    open_burst = (first, last, n)
-        # A batch may end within a burst, so only a later arrival or the timer closes it.
-        if open_burst is not None and state.hasTimedOut:
+            parts = [c[["first_us", "last_us", "messages"]].to_numpy(dtype="int64") for c in chunks]
+            bursts = merged_runs(*np.concatenate(parts).T, gap_us) if parts else []
+            for first, last, n in bursts:
+                if open_burst is not None and first - open_burst[1] <= gap_us:
+                    first, last, n = min(first, open_burst[0]), max(last, open_burst[1]), n + open_burst[2]
+                elif open_burst is not None:
+                    closed.append(tuple(open_burst))
+                open_burst = (first, last, n)
+        over = state.hasTimedOut or (whole and open_burst is not None and state.getCurrentProcessingTimeMs() * 1000 - open_burst[1] > gap_us)
+        if open_burst is not None and over:
             closed.append(tuple(open_burst))
             open_burst = None
         if open_burst is None:
@@ -91,13 +114,14 @@ def quiet_signals(gap_seconds: int = QUIET_SECONDS):
     return detect
 
 
-def quiet_signal_stream(log_stream: DataFrame, gap_seconds: int = QUIET_SECONDS) -> DataFrame:
+def quiet_signal_stream(log_stream: DataFrame, gap_seconds: int = QUIET_SECONDS, whole: bool = False) -> DataFrame:
     """Streaming DataFrame of closed bursts: one row when a burst has been followed by quiet."""
     arrivals = log_stream.select("topic", F.unix_micros("timestamp").alias("arrival_us")).where(
-        F.col("arrival_us").isNotNull()
+        F.col("topic").isNotNull() & F.col("arrival_us").isNotNull()
     )
-    return arrivals.groupBy("topic").applyInPandasWithState(
-        quiet_signals(gap_seconds), SIGNAL_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.ProcessingTimeTimeout
+    runs = arrivals.mapInPandas(arrival_runs(gap_seconds), f"{STATE_SCHEMA}, topic string")
+    return runs.groupBy("topic").applyInPandasWithState(
+        quiet_signals(gap_seconds, whole), SIGNAL_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.ProcessingTimeTimeout
     )
 
 
@@ -105,7 +129,8 @@ def start_quiet_signals(
     log_stream: DataFrame, path: str, checkpoint: str, trigger: Mapping[str, object] = runner.POLL, gap_seconds: int = QUIET_SECONDS
 ) -> StreamingQuery:
     """Write each quiet signal once to a Parquet table."""
-    writer = quiet_signal_stream(log_stream, gap_seconds).writeStream.format("parquet").option("path", path)
+    signals = quiet_signal_stream(log_stream, gap_seconds, dict(trigger) == runner.REPLAY)
+    writer = signals.writeStream.format("parquet").option("path", path)
     return runner.start(writer, checkpoint, trigger)
 
 
@@ -149,7 +174,7 @@ def start_report_refresh(
     ``summary_reader(spark)`` returns the summary as text (the appended CSV folder).
     """
     refresh = ReportRefresh(summary_reader, reports_path, signals_path)
-    writer = quiet_signal_stream(log_stream, gap_seconds).writeStream.foreachBatch(refresh)
+    writer = quiet_signal_stream(log_stream, gap_seconds, dict(trigger) == runner.REPLAY).writeStream.foreachBatch(refresh)
     return runner.start(writer, checkpoint, trigger)
 
 

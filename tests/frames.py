@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["landed_readings", "temperature_log", "offset_commits", "station_wide", "summary_appends"]
+TABLES = ["landed_readings", "temperature_log", "offset_commits", "station_wide", "summary_appends", "landing_batches"]
 
 
 def data_dir(sf: str) -> str:

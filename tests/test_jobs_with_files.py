@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import partial
 
 from pyspark.sql import functions as F
 
@@ -10,7 +11,8 @@ from meteoflux.operators import reports, stats
 from meteoflux.plans import pipelines, summary
 from meteoflux.sources import exports
 from meteoflux.sources.summary_files import append_summary_csv, read_summary_text
-from meteoflux.sources.tables import read_table
+from meteoflux.sources.log import read_log
+from meteoflux.sources.tables import read_table, table_path
 from tests.frames import assert_same_rows, data_dir, spark_rows
 
 
@@ -18,7 +20,8 @@ def test_poll_appends_then_saves_and_is_idle_without_new_records(spark, tmp_path
     tables = data_dir("sf0.01")
     log, commits = read_table(spark, tables, "temperature_log"), read_table(spark, tables, "offset_commits")
     out, saves = str(tmp_path / "summary"), str(tmp_path / "saves")
-    assert pipelines.run_poll(spark, log, commits, out, saves)
+    read = partial(read_log, spark, table_path(tables, "temperature_log"))
+    assert pipelines.run_poll(spark, read, commits, out, saves)
     first = read_summary_text(spark, out).count()
     new_saves = spark.read.parquet(saves)
     assert new_saves.count() == 1
@@ -26,7 +29,7 @@ def test_poll_appends_then_saves_and_is_idle_without_new_records(spark, tmp_path
     ends = {str(r.partition): r.n for r in log.groupBy("partition").agg((F.max("offset") + 1).alias("n")).collect()}
     assert all(positions[p] == ends[p] for p in positions)
     # With the new save included, nothing is left to read: nothing is written or saved.
-    assert not pipelines.run_poll(spark, log, commits.unionByName(new_saves), out, saves)
+    assert not pipelines.run_poll(spark, read, commits.unionByName(new_saves), out, saves)
     assert read_summary_text(spark, out).count() == first
     assert spark.read.parquet(saves).count() == 1
 

@@ -48,12 +48,16 @@ def test_flagship_is_two_shuffles_without_a_join(spark):
 
 
 def test_saved_positions_reach_the_log_scan(spark):
-    from meteoflux.operators import messages as M
-    from meteoflux.sources.tables import read_table
+    from meteoflux.sources.log import read_log
+    from meteoflux.sources.tables import read_table, table_path
 
     log = read_table(spark, data_dir("sf0.001"), "temperature_log")
-    unread = log.where(M.position_predicate({0: 100, 1: 250}))
-    scan = unread._jdf.queryExecution().executedPlan().toString()
+    unread = read_log(spark, table_path(data_dir("sf0.001"), "temperature_log"), starting_offsets={0: 100, 1: 250})
+    spark.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    try:
+        scan = unread._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "PushedFilters" in scan and "GreaterThanOrEqual(offset,100)" in scan
     expected = log.where("(partition = 0 AND offset >= 100) OR (partition = 1 AND offset >= 250) OR partition NOT IN (0, 1)")
     assert unread.count() == expected.count()

@@ -26,6 +26,8 @@ CASES = {
     WHOLE + WHOLE: (None, None, None),
     WHOLE + "," + WHOLE: (None, None, None),
     WHOLE + "]": (None, None, None),
+    WHOLE + "\u2028": (None, None, None),
+    WHOLE + "\x85": (None, None, None),
     WHOLE.replace('"', "'"): (None, None, None),
     WHOLE[:-1]: (None, None, None),
     WHOLE.replace('"2016-01-01 00:00:00"', "1.5e9"): (1.5e9, 5, 1.5),
@@ -105,7 +107,8 @@ class State:
 def test_one_burst_read_in_several_batches_gives_one_signal():
     detect, state, found = quiet.quiet_signals(120), State(), []
     for seconds in ([30, 60], [10, 100], [150, 200]):  # with a late arrival
-        found += detect(("t",), iter([pd.DataFrame({"arrival_us": [s * 1_000_000 for s in seconds]})]), state)
+        arrivals = pd.DataFrame({"topic": "t", "arrival_us": [s * 1_000_000 for s in seconds]})
+        found += detect(("t",), quiet.arrival_runs(120)(iter([arrivals])), state)
     assert not found
     state.hasTimedOut = True
     (signal,) = detect(("t",), iter([]), state)
