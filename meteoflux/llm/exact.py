@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteoflux.llm.tables import documents, saved, texts
+from meteoflux.llm.tables import documents, numbered
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
@@ -22,19 +22,18 @@ def content_hash(text: Column) -> Column:
     return F.unhex(F.md5(F.encode(text, "UTF-8")))
 
 
-def deduplicate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", digest=content_hash) -> DataFrame:
+def deduplicate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", digest=content_hash, row_col: str | None = None) -> DataFrame:
     """One row per document: ``doc_id, keep_id, group_size, kept, text_sha256``.
 
     Of equal texts, the row with the smallest id is kept, a null id coming last;
-    of rows that repeat both id and text, one is kept.
+    of rows that repeat both id and text, one is kept. ``row_col`` may name a
+    column that numbers the rows of a stored table, which then isn't stored again.
     """
     normal = F.regexp_replace("text", WHITE_SPACE, " ")
-    rows = texts(docs, id_col, text_col).select("doc_id", normal.alias("text"))
-    rows = rows.select(
-        "doc_id", "text", digest(F.col("text")).alias("digest"),
-        F.sha2(F.encode("text", "UTF-8"), 256).alias("text_sha256"), F.monotonically_increasing_id().alias("row"),
-    )
-    rows = saved(rows, "exact-duplicates")
+    given = [F.col(row_col).alias("row")] if row_col else []
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), *given)
+    rows = rows.withColumn("text", normal).withColumns({"digest": digest(F.col("text")), "text_sha256": F.sha2(F.encode("text", "UTF-8"), 256)})
+    rows = numbered(rows, "row" if row_col else None, "exact-duplicates")
     order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row")
     groups = (
         rows.groupBy("digest", "text")

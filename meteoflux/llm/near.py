@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteoflux.llm.components import connected_components
-from meteoflux.llm.tables import documents, saved, slices, texts
+from meteoflux.llm.tables import documents, numbered, saved, slices
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -219,8 +219,10 @@ def all_links(texts_by_row: DataFrame, signed: DataFrame, frequencies: np.ndarra
     Turns go on until one with texts chosen at random finds no link between components.
     """
     members = bucket_members(signed)
-    # Most texts share no bucket; the others are taken out once instead of in every turn.
-    texts_by_row = saved(texts_by_row.join(members.select("row").distinct(), "row", "left_semi"), "near-duplicates")
+    # Most texts share no bucket; the others are taken out once instead of in every turn. Stored numbers have a
+    # known size, so that Spark sends them to the texts while they are few.
+    sharing = saved(members.select("row").distinct(), "near-duplicates")
+    texts_by_row = saved(texts_by_row.join(sharing, "row", "left_semi"), "near-duplicates")
     links = None
     for turn in itertools.count():
         new = saved(similar_pairs(texts_by_row, candidate_pairs(members, turn), frequencies, least), "near-duplicates")
@@ -254,19 +256,24 @@ def similar_pairs(texts_by_row: DataFrame, pairs: DataFrame, frequencies: np.nda
     return first.join(texts_by_row, "row").select(*pairs.columns, "one_text", "text").mapInArrow(compare, pairs.schema)
 
 
-def near_duplicates(docs: DataFrame, least: float = SIMILARITY, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def near_duplicates(
+    docs: DataFrame, least: float = SIMILARITY, id_col: str = "doc_id", text_col: str = "text", row_col: str | None = None
+) -> DataFrame:
     """One row per document: ``doc_id, class_id, class_size, n_links, kept``.
 
     Documents of a class are connected by links of at least the given
     similarity. ``class_id`` is its smallest id (a null id comes last), and that
     document is kept. ``n_links`` counts the links found between a document's
-    text and other texts. Identical texts always share a class.
+    text and other texts. Identical texts always share a class. ``row_col`` may
+    name a column that numbers the rows of a stored table, which then isn't stored again.
     """
-    rows = texts(docs, id_col, text_col).withColumn("row", F.monotonically_increasing_id())
-    rows = saved(rows.withColumn("digest", F.unhex(F.md5(F.encode("text", "UTF-8")))), "near-duplicates")
+    given = [F.col(row_col).alias("row")] if row_col else []
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), *given)
+    rows = numbered(rows, "row" if row_col else None, "near-duplicates").withColumn("digest", F.unhex(F.md5(F.encode("text", "UTF-8"))))
     copies = rows.groupBy("digest").agg(F.min("row").alias("text_row"))
     named = saved(rows.select("row", "doc_id", "digest").join(copies, "digest").drop("digest"), "near-duplicates")
-    distinct = rows.join(named.where("row = text_row").select("row"), "row", "left_semi").select("row", "text")
+    repeated = saved(named.where("row != text_row").select("row"), "near-duplicates")
+    distinct = rows.join(repeated, "row", "left_anti").select("row", "text")
     frequencies = word_frequencies(rows)
     signed = saved(signatures(distinct, frequencies), "near-duplicates")
     links, components = all_links(distinct, signed, frequencies, least)

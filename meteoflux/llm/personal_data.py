@@ -15,7 +15,9 @@ its digits or parts pass the same checks as those of the patterns.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,8 @@ from meteoflux.llm.tables import documents, slices, texts
 
 KINDS = ("email", "ip", "card", "phone")
 TRAINING_DOCUMENTS = 2000
+#: Characters of each training document, from a place that its hash gives.
+TRAINING_WINDOW = 2000
 WINDOW, OVERLAP, BATCH = 512, 32, 2048
 HIDDEN = 8
 _CLASSES = 100
@@ -50,7 +54,7 @@ def valid(kind: str, text: str) -> bool:
     numbers = re.findall(r"[0-9]+", text)
     digits = "".join(numbers)
     if kind == "ip":
-        return len(numbers) == 4 and all(len(n.lstrip("0")) <= 3 and int(n) <= 255 for n in numbers)
+        return len(numbers) == 4 and all(len(n.lstrip("0")) <= 3 and int(n.lstrip("0") or "0") <= 255 for n in numbers)
     if kind == "card":
         return 12 <= len(digits) <= 19 and passes_luhn(digits)
     if kind == "phone":
@@ -304,10 +308,17 @@ def tagged_spans(values: list[str], tagger: Tagger) -> list[list[Span]]:
 def all_spans(text: str, base: list[Span], tagged: list[Span]) -> list[Span]:
     """The patterns' spans and the tagger's valid ones that touch none of them."""
     added = []
+    # Patterns of different kinds may overlap; the furthest end so far tells whether a place is taken.
+    starts, ends = [s for s, _, _ in base], [*accumulate((e for _, _, e in base), max)]
+
+    def free(start: int, end: int) -> bool:
+        before = bisect_left(starts, end)
+        return not before or ends[before - 1] <= start
+
     for start, kind, end in tagged:
         piece = text[start:end]
         start, end = start + len(piece) - len(piece.lstrip(" \n.,;:")), end - len(piece) + len(piece.rstrip(" \n.,;:"))
-        if start < end and all(end <= s or e <= start for s, _, e in base) and valid(KINDS[kind], text[start:end]):
+        if start < end and free(start, end) and valid(KINDS[kind], text[start:end]):
             # A run cut short, such as a part of a longer number, is not an item.
             if not (text[start - 1 : start].isalnum() and text[start].isalnum()) and not (text[end : end + 1].isalnum() and text[end - 1].isalnum()):
                 added.append((start, kind, end))
@@ -328,7 +339,7 @@ def find_personal_data(docs: DataFrame, tagger: Tagger, id_col: str = "doc_id",
         for batch, values in slices(batches):
             found = [
                 [{"kind": KINDS[k], "start": s, "end": e, "by_pattern": (s, k, e) in base} for s, k, e in every]
-                for base, every in _spans(values, model.value)
+                for base, every in ((set(base), every) for base, every in _spans(values, model.value))
             ]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, kind)], names=["doc_id", "spans"])
 
@@ -368,9 +379,14 @@ def _spans(values: list[str], tagger: Tagger) -> Iterator[tuple[list[Span], list
 
 
 def fit_tagger(docs: DataFrame) -> Tagger:
-    """A tagger trained in windows of at most ``TRAINING_DOCUMENTS`` texts, chosen by a hash of the text."""
-    sample = texts(docs).select(F.substring("text", 1, 2000).alias("text")).orderBy(F.xxhash64("text")).limit(TRAINING_DOCUMENTS)
-    return train([r.text for r in sample.collect()])
+    """A tagger trained in a window of each of at most ``TRAINING_DOCUMENTS`` texts, those whose hashes are least."""
+    rows = texts(docs).withColumn("hash", F.xxhash64("doc_id", "text"))
+    # First only hashes are compared, then the chosen windows are fetched.
+    highest = rows.select("hash").orderBy("hash").limit(TRAINING_DOCUMENTS).agg(F.max("hash")).first()[0]
+    places = F.greatest(F.length("text") - TRAINING_WINDOW, F.lit(0)) + 1
+    window = F.substring("text", (F.pmod("hash", places) + 1).cast("int"), F.lit(TRAINING_WINDOW))
+    chosen = rows.where(F.col("hash") <= F.lit(highest)).select("hash", window.alias("text")).limit(TRAINING_DOCUMENTS)
+    return train([r.text for r in sorted(chosen.collect())])
 
 
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -35,6 +35,16 @@ def saved(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(docs: DataFrame, row_col: str | None, job: str) -> DataFrame:
+    """``docs`` with a ``row`` of their own numbers that stays the same whenever they are read.
+
+    ``row_col`` names a column of stored documents that has such numbers; without one the documents are stored here.
+    """
+    if row_col:
+        return docs.withColumn("row", F.col(row_col))
+    return saved(docs.withColumn("row", F.monotonically_increasing_id()), job)
+
+
 def held_out(doc_id, fold: int):
     """Whether a document is in evaluation fold ``fold`` of five, by the CRC-32 of its id as text."""
     return F.coalesce(F.crc32(F.encode(doc_id.cast("string"), "UTF-8")) % 5 == fold, F.lit(False))

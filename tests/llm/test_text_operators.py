@@ -385,3 +385,11 @@ def test_seating_grows_as_expected():
     random_ = np.random.default_rng(3)
     tables = language_model.seat(np.full(4000, 50), np.full(4000, 1.0), 0.0, random_)
     assert tables.mean() == pytest.approx(sum(1 / (1 + i) for i in range(50)), rel=0.03)  # the restaurant without discount
+
+
+def test_personal_data_in_very_long_numbers_and_lists():
+    text = "0" * 5000 + "1.2.3.4 " + " ".join(f"a{i}@b.org" for i in range(20_000))
+    base = personal_data.pattern_spans(text)
+    assert base[0] == (0, 1, 5007) and len(base) == 20_001
+    tagged = [(s, 3, e) for s, _, e in base]
+    assert personal_data.all_spans(text, base, tagged) == base
