@@ -38,12 +38,15 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def _keep(docs: DataFrame, operator) -> DataFrame:
-    """The rows of ``docs`` that a de-duplicating ``operator`` keeps."""
-    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "pipeline")
+    """The rows of ``docs`` that a de-duplicating ``operator`` keeps; columns of any name stay as they are."""
+    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")
+    rows = saved(docs.select(whole, F.monotonically_increasing_id().alias("row")), "pipeline")
     # Rows may share an id, so the row's number goes with it.
-    keyed = rows.select(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_row").alias("key"), "text")
-    kept = operator(keyed, id_col="key").where("kept").select(F.col("doc_id._row").alias("_row"))
-    return rows.join(kept, "_row", "left_semi").drop("_row")
+    key = F.struct(F.col("doc.doc_id").isNull().alias("last"), "doc.doc_id", "row").alias("key")
+    found = operator(rows.select(key, "row", F.col("doc.text").alias("text")), id_col="key", row_col="row")
+    # Stored numbers have a known size, so that Spark sends them to the documents while they are few.
+    dropped = saved(found.where("not kept").select("doc_id.row"), "pipeline")
+    return rows.join(dropped, "row", "left_anti").select("doc.*")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
