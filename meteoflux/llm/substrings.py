@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meteoflux.llm.tables import documents, slices, texts
+from meteoflux.llm.tables import documents, numbered, saved, slices, texts
 
 #: A boundary follows where the rolling hash is least among so many bytes on either side: chunks of about 40 bytes.
 REACH = 20
@@ -25,6 +25,8 @@ MAX_CHUNK = 64
 #: Shorter repeated passages are not reported. A passage's first and last chunks reach
 #: beyond it, so about 90 bytes more must be equal.
 MIN_PASSAGE = 100
+#: Rows without an id of their own are numbered from here on; ids are smaller.
+OWN_KEYS = 1 << 62
 
 _random = np.random.default_rng(20)
 _GEAR = _random.integers(0, 1 << 32, 256, np.uint32)
@@ -109,19 +111,34 @@ def cut_chunks(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(cut, "digest long, digest_more int, doc_id long, start int, length int")
 
 
+def own_keys(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``rows`` (stored, with ``doc_id``, ``row`` and ``text``) with a ``key`` for each, and the ids of keys that are none.
+
+    The key is the id. A row without one, or whose id an earlier row has, gets a
+    number beyond ``OWN_KEYS`` instead, so that it comes after all others.
+    """
+    own = F.lit(OWN_KEYS) + F.col("row")
+    taken = rows.groupBy("doc_id").agg(F.min("row").alias("first"), F.count("*").alias("n")).where("n > 1 and doc_id is not null")
+    again = saved(rows.select("doc_id", "row").join(taken, "doc_id").where("row != first").select("row", own.alias("own"), "doc_id"), "passages")
+    keyed = rows.join(again.select("row", "own"), "row", "left")
+    key = F.when(F.col("doc_id").isNull(), own).otherwise(F.coalesce("own", "doc_id"))
+    return keyed.select(key.alias("doc_id"), "text"), again.select("own", "doc_id")
+
+
 def repeated_passages(docs: DataFrame, min_passage: int = MIN_PASSAGE, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Passages that other documents hold too: ``doc_id, start, end, first_doc_id, kept``.
+    """Passages that other documents hold too: ``doc_id, start, end, first_doc_id, kept, key``.
 
     ``start`` and ``end`` are bytes of the UTF-8 text. ``first_doc_id`` is the
     smallest id among the documents that share the passage; ``kept`` is true
     there, so that removing the other rows' passages leaves one of each.
     Passages with different first documents may adjoin; the
-    least length holds for all that adjoin together. Rows that share an id, or
-    have none, count as one document.
+    least length holds for all that adjoin together. Every row is a document of
+    its own: ``key`` tells rows apart that share an id or have none, and these
+    come after all others when the first document is chosen.
     """
-    none = -(1 << 63)  # stands for a null id, which min and max would pass over
-    rows = texts(docs, id_col, text_col).withColumn("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(none)))
-    chunks = cut_chunks(rows)
+    rows = numbered(texts(docs, id_col, text_col).withColumn("doc_id", F.col("doc_id").cast("long")), None, "passages")
+    keyed, ids = own_keys(rows)
+    chunks = cut_chunks(keyed)
     # Combined before the shuffle: a chunk in very many documents costs one row per task.
     shared = (
         chunks.groupBy("digest", "digest_more")
@@ -151,7 +168,7 @@ def repeated_passages(docs: DataFrame, min_passage: int = MIN_PASSAGE, id_col: s
         .when(length < min_passage, F.col("longest"))
         .otherwise(F.col("first_doc_id"))
     )
-    return (
+    passages = (
         parts.withColumns({"run_length": F.max("end").over(run) - F.min("start").over(run), "any_own": F.max("own").over(run)})
         .where(F.col("run_length") >= min_passage)
         .withColumn("turned", F.coalesce(F.col("own") != F.lag("own").over(in_run), F.lit(False)))
@@ -162,11 +179,12 @@ def repeated_passages(docs: DataFrame, min_passage: int = MIN_PASSAGE, id_col: s
         .withColumn("passage", F.count_if("parted").over(in_run))
         .groupBy("doc_id", "run", "passage")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("first_doc_id").alias("first_doc_id"))
-        .select(
-            F.nullif("doc_id", F.lit(none)).alias("doc_id"), "start", "end", F.nullif("first_doc_id", F.lit(none)).alias("first_doc_id"),
-            (F.col("doc_id") == F.col("first_doc_id")).alias("kept"),
-        )
+        .select(F.col("doc_id").alias("key"), "start", "end", F.col("first_doc_id").alias("first_key"))
     )
+    for key, name in (("key", "doc_id"), ("first_key", "first_doc_id")):
+        real = ids.select(F.col("own").alias(key), F.col("doc_id").alias(name))
+        passages = passages.join(real, key, "left").withColumn(name, F.when(F.col(key) < OWN_KEYS, F.col(key)).otherwise(F.col(name)))
+    return passages.select("doc_id", "start", "end", "first_doc_id", (F.col("key") == F.col("first_key")).alias("kept"), "key")
 
 
 def document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -188,6 +188,18 @@ def test_a_phrase_known_from_elsewhere_leaves_no_hole_in_the_kept_passage(spark)
     assert [(r.doc_id, r.first_doc_id, r.kept) for r in found] == [(1, 1, True), (2, 1, False)]
 
 
+def test_rows_that_share_an_id_or_have_none_are_documents_of_their_own(spark):
+    one, two = prose(80, 71, 9000), prose(80, 72, 9000)
+    rows = [(None, one), (None, one), (5, two), (5, two), (5, prose(90, 73, 9000)), (4, f"{prose(20, 74, 9000)} {two}"), (None, None)]
+    found = substrings.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len({r.key for r in found}) == 5
+    long = [r for r in found if r.end - r.start > 100]  # what only the two equal rows share may stand apart
+    assert sorted((r.doc_id or 0, r.first_doc_id or 0, r.kept) for r in long) == [(0, 0, False), (0, 0, True), (4, 4, True), (5, 4, False), (5, 4, False)]
+    texts = {None: one, 5: two, 4: rows[5][1]}
+    for r in found:  # a passage reaches from the first boundary that its documents share to the last
+        assert texts[r.doc_id].encode()[r.start : r.end].decode() in (one if r.doc_id is None else two)
+
+
 def test_passages_of_fifty_one_words_are_not_missed(spark):
     n = 1000
     texts = [f"{prose(15, 10_000 + i, 9000)} {prose(51, 50_000 + i % n, 9000)} {prose(15, 20_000 + i, 9000)}" for i in range(2 * n)]
