@@ -69,18 +69,35 @@ def incremental_summary(landed: DataFrame) -> DataFrame:
     """Running monthly summary: after each batch b, the statistics of every month b
     touched, over all rows of that month with batch_id <= b.
 
-    Each batch's value histogram is computed once; a touched (month, b) then
-    merges the histograms of the month's batches up to b. The work per month is
-    its number of touching batches times its distinct values, never its rows.
+    The batches of a month are numbered from 1, and runs of 1, 2, 4, ... of them get
+    one value histogram each. The first n batches are then as many runs as n has
+    binary ones, so that a month's work is its batches times its distinct
+    values, whatever number of rows or batches brought those.
     """
     month = ["station_id", "month_index"]
     keys = ["batch_id", *month]
-    hist = value_histogram(with_month_index(distinct_deliveries(landed)), keys).alias("h")
-    touched = hist.select(*keys).distinct().withColumnRenamed("batch_id", "as_of").alias("t")
-    cond = [F.col(f"h.{k}").eqNullSafe(F.col(f"t.{k}")) for k in month] + [F.col("h.batch_id") <= F.col("t.as_of")]
-    upto = hist.join(touched, cond).select(
-        F.col("t.as_of").alias("batch_id"), *[F.col(f"t.{k}").alias(k) for k in month], F.col("h.temperature"), F.col("h.count")
+    hist = value_histogram(with_month_index(distinct_deliveries(landed.where("batch_id IS NOT NULL"))), keys)
+    by_batch = Window.partitionBy(*month).orderBy("batch_id")
+    numbered = hist.withColumn("nth", F.dense_rank().over(by_batch))
+    lengths = "transform(sequence(0, length(bin(nth_of)) - 1), k -> shiftleft(1L, k))"
+    # A run is used only where a longer one, or the month, begins with it: every other one of each length.
+    own_runs = F.expr(f"filter({lengths}, size -> (nth - 1) div size % 2 = 0)")
+    runs = (
+        numbered.withColumn("nth_of", F.max("nth").over(Window.partitionBy(*month)))
+        .select(*month, "temperature", "count", "nth", F.explode(own_runs).alias("size"))
+        .groupBy(*month, "size", F.expr("((nth - 1) div size + 1) * size").alias("end"), "temperature")
+        .agg(F.sum("count").alias("count"))
+        .alias("h")
     )
+    parts = F.expr(f"filter({lengths}, size -> nth div size % 2 = 1)")
+    touched = (
+        numbered.select(*keys, "nth", F.col("nth").alias("nth_of")).distinct()
+        .select(*keys, "nth", F.explode(parts).alias("size"))
+        .withColumn("end", F.expr("nth div size * size"))
+        .alias("t")
+    )
+    cond = [F.col(f"h.{k}").eqNullSafe(F.col(f"t.{k}")) for k in month] + [F.col(f"h.{k}") == F.col(f"t.{k}") for k in ("size", "end")]
+    upto = runs.join(touched, cond).select("t.batch_id", *[F.col(f"t.{k}").alias(k) for k in month], "h.temperature", "h.count")
     merged = upto.groupBy(*keys, "temperature").agg(F.sum("count").alias("count"))
     return label_months(summarize_histogram(merged, keys)).select(
         "batch_id", *KEYS, "average_temperature", "temperature_range", "median_temperature", "mode_temperature"

@@ -105,6 +105,19 @@ def test_last_running_row_equals_statistics_of_everything(spark, rows):
     assert_same_rows(spark_rows(final.select(*want.columns)), spark_rows(want))
 
 
+def test_every_running_row_covers_the_batches_so_far(spark):
+    """A month touched by 21 batches, of which one lands twice, and a month without a station."""
+    when = dt.datetime(2016, 1, 10, tzinfo=UTC)
+    values = {b: [float((7 * b + k) % 11) for k in range(b % 4 + 1)] for b in range(2, 44, 2)}
+    data = [(sid, when, v, b, 100 * (sid or 0) + i) for sid in (3, None) for b, own in values.items() for i, v in enumerate(own)]
+    landed = spark.createDataFrame(data + [r for r in data if r[3] == 10], LANDED_READINGS)
+    rows = batches.incremental_summary(landed).collect()
+    assert sorted((r.station_id or 0, r.batch_id) for r in rows) == sorted((s, b) for s in (0, 3) for b in values)
+    for r in rows:
+        want = brute_force([v for b, own in values.items() if b <= r.batch_id for v in own])
+        assert all(map(_same, r[4:], want)), r
+
+
 @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(
     rows=st.lists(

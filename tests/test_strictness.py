@@ -81,6 +81,26 @@ def test_compaction_between_a_batch_s_two_writes_loses_nothing(spark, tmp_path,
     assert refresh.current_summary(spark, compacted).collect() == refresh.current_summary(spark, whole).collect()
 
 
+@pytest.mark.parametrize("latest_only", [False, True])
+def test_a_batch_reads_back_only_the_buckets_of_its_stations(spark, tmp_path, latest_only):
+    """Twelve stations with two readings each, before and after the store is folded."""
+    store = str(tmp_path / "store")
+    number = F.col("offset") % 12 + 1
+    text = F.format_string('{"timestamp": "2016-01-10 00:00:00", "station_id": %d, "temperature": 1.5}', number)
+    refresh.SummaryRefresh(store, latest_only)(_log(spark, 0, 24).withColumn("value", F.encode(text, "UTF-8")), 0)
+    history = refresh.reading_history if latest_only else refresh.histogram_history
+    for _ in range(2):
+        rows = history(spark, store)
+        own = rows.where("station_id = 5").select("station_id", "month_index").distinct()
+        near = rows.where(refresh.near_touched(own))
+        plan = near._jdf.queryExecution().executedPlan().toString()
+        assert "bucket" in plan.split("PartitionFilters: [")[1].split("]")[0]
+        found = [r.station_id for r in near.collect()]
+        assert 5 in found and len(set(found)) < 12
+        assert found.count(5) == rows.where("station_id = 5").count()
+        refresh.compact(spark, store, latest_only)
+
+
 def test_no_summary_before_any_record(spark, tmp_path):
     assert refresh.current_summary(spark, str(tmp_path / "none")).collect() == []
 
