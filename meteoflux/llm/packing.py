@@ -3,7 +3,9 @@
 A grouping genetic algorithm looks for a packing with as few sequences as
 possible. An individual is a whole packing. Crossover takes the well-filled
 sequences of one parent, drops those of the other parent that hold any of the
-same pieces, and places the displaced pieces by best fit, longest first.
+same pieces, and lets up to three of the displaced pieces replace up to three of
+a sequence where that fills it better. The pieces left over are placed by best
+fit, longest first.
 
 Pieces are dealt out at random to groups of bounded size. Several islands
 evolve each group in tasks of their own. Between epochs each island's best
@@ -18,6 +20,7 @@ may remain.
 
 from __future__ import annotations
 
+import itertools
 import os
 import zlib
 from bisect import bisect_left, insort
@@ -41,6 +44,12 @@ OFFSPRING = 24
 #: Sequences filled less than this are packed again across groups.
 WELL_FILLED = 0.98
 
+#: Exchanges in each birth: times that the emptiest sequences are opened, and sequences that then may exchange pieces.
+ROUNDS, PARTNERS = 8, 40
+#: Pieces looked at together in an exchange, and each choice of one to three of them as a row of zeros and ones.
+_TOGETHER = 14
+_CHOICES = np.array([np.isin(range(_TOGETHER), c) for k in (1, 2, 3) for c in itertools.combinations(range(_TOGETHER), k)], np.int64)
+
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"
 
 
@@ -101,8 +110,10 @@ class Packing:
 
     def fitness(self) -> tuple[int, float]:
         """Fewer sequences first, then fuller ones (the squares favour room left in one place)."""
-        fill = np.bincount(self.assignment(), np.asarray(self.lengths, float), len(self.bins)) / self.capacity
-        return -len(self.bins), float(np.square(fill).sum())
+        return -len(self.bins), float(np.square(self.fill() / self.capacity).sum())
+
+    def fill(self) -> np.ndarray:
+        return np.array([sum(map(self.lengths.__getitem__, b)) for b in self.bins], float)
 
     def assignment(self) -> np.ndarray:
         out = np.empty(len(self.lengths), np.int32)
@@ -118,18 +129,71 @@ class Packing:
             bins[i].append(piece)
         return cls(lengths, capacity, bins)
 
-    def crossed(self, other: Packing, random: np.random.Generator) -> Packing:
+    def exchange(self, sequence: list[int], out: list[int], random: np.random.Generator) -> None:
+        """Let pieces of ``out`` replace some of ``sequence`` (or join it) where that fills it best.
+
+        An exchange that fills it as well as before is made too, since other pieces are then left to place.
+        """
+        lengths = self.lengths
+        random.shuffle(out)
+        own, new = sequence[:_TOGETHER], out[:_TOGETHER]
+        room = self.capacity - sum(map(lengths.__getitem__, sequence))
+        gives = _CHOICES[:, : len(own)][_CHOICES[:, len(own) :].sum(1) == 0]
+        gives = np.vstack([np.zeros((1, len(own)), np.int64), gives])
+        takes = _CHOICES[:, : len(new)][_CHOICES[:, len(new) :].sum(1) == 0]
+        given, taken = gives @ np.array([lengths[p] for p in own], np.int64), takes @ np.array([lengths[p] for p in new], np.int64)
+        order = np.argsort(taken)
+        at = np.searchsorted(taken[order], given + room, "right") - 1
+        gain = np.where(at >= 0, taken[order[at]] - given, -1)
+        if gain.max() < 0:
+            return
+        best = random.choice(np.nonzero(gain == gain.max())[0])
+        leaving = [p for p, x in zip(own, gives[best]) if x]
+        coming = [p for p, x in zip(new, takes[order[at[best]]]) if x]
+        sequence[:] = [p for p in sequence if p not in leaving] + coming
+        out[:] = [p for p in out if p not in coming] + leaving
+
+    def improved(self, random: np.random.Generator, least: int) -> Packing:
+        """This packing after rounds of exchanges between a few opened sequences and others, until ``least`` sequences do.
+
+        The emptiest sequences are opened with some at random, as the former
+        tend to hold long pieces that fit nowhere. A round that doesn't help is undone.
+        """
+        lengths, best, fitness = self.lengths, self, self.fitness()
+        for _ in range(ROUNDS):
+            if len(best.bins) <= least:
+                break
+            fill = best.fill()
+            order = np.argsort(fill + self.capacity * random.random(len(fill)) * (random.random(len(fill)) < 0.5))
+            opened = order[: int(random.integers(2, 7))].tolist()
+            out = [p for i in opened for p in best.bins[i]]
+            new = Packing(lengths, self.capacity, [list(b) for i, b in enumerate(best.bins) if i not in opened])
+            # Sequences with room come first; full ones only change what is left to place.
+            for i in np.argsort(random.random(len(new.bins)) - (new.fill() < self.capacity))[:PARTNERS]:
+                if out:
+                    new.exchange(new.bins[i], out, random)
+            for _ in opened[1:]:
+                if out:
+                    new.bins.append([])
+                    new.exchange(new.bins[-1], out, random)
+            found = new.place(out).fitness()
+            if found >= fitness:
+                best, fitness = new, found
+        return best
+
+    def crossed(self, other: Packing, random: np.random.Generator, least: int) -> Packing:
         """This packing with some of the other's well-filled sequences injected whole."""
-        lengths, least = self.lengths, WELL_FILLED * self.capacity
-        full = [b for b in other.bins if sum(map(lengths.__getitem__, b)) >= least] or other.bins
-        injected = [list(full[i]) for i in random.choice(len(full), max(1, len(full) // 2), replace=False)]
+        lengths, well = self.lengths, WELL_FILLED * self.capacity
+        full = [b for b in other.bins if sum(map(lengths.__getitem__, b)) >= well] or other.bins
+        injected = [list(full[i]) for i in random.choice(len(full), int(random.integers(1, 2 + len(full) // 8)), replace=False)]
         taken = {p for b in injected for p in b}
         kept = [list(b) for b in self.bins if taken.isdisjoint(b)]
-        # Of the sequences that stay, the emptiest are opened too, so that their pieces can fill others.
-        kept.sort(key=lambda b: sum(map(lengths.__getitem__, b)))
-        kept = kept[int(random.integers(1, 4)) :]
-        placed = taken.union(*kept)
-        return Packing(lengths, self.capacity, injected + kept).place([p for p in range(len(lengths)) if p not in placed])
+        out = [p for b in self.bins if not taken.isdisjoint(b) for p in b if p not in taken]
+        child = Packing(lengths, self.capacity, injected + kept)
+        for i in random.permutation(len(child.bins))[:PARTNERS]:
+            if out:
+                child.exchange(child.bins[i], out, random)
+        return child.place(out).improved(random, least)
 
 
 def evolve(lengths: list[int], capacity: int, elites: list[np.ndarray], seed: int) -> Packing:
@@ -149,7 +213,7 @@ def evolve(lengths: list[int], capacity: int, elites: list[np.ndarray], seed: in
         if -ranked[0][0][0] <= least or len(ranked) < 2:
             break
         a, b = sorted(random.choice(len(ranked), 2, replace=False))  # the fitter of the two receives
-        child = ranked[a][2].crossed(ranked[b][2], random)
+        child = ranked[a][2].crossed(ranked[b][2], random, least)
         ranked = sorted([*ranked, (child.fitness(), birth, child)], reverse=True)[:POPULATION]
     return ranked[0][2]
 

@@ -89,15 +89,20 @@ def test_packing_places_every_piece_once_without_gaps(spark):
         assert [o for o, _ in sorted(parts)] == ends[:-1] and ends[-1] <= 1000
 
 
-def test_evolution_reaches_a_perfect_packing_that_best_fit_misses():
-    r = np.random.default_rng(4)
-    cuts = [np.diff([0, *sorted(r.choice(np.arange(1, 100), 2, replace=False)), 100]) for _ in range(12)]
-    lengths = [int(x) for part in cuts for x in part]
-    first = len(packing.Packing(lengths, 100).place(list(range(len(lengths)))).bins)
-    found = packing.evolve(lengths, 100, [], seed=1)
-    assert 12 <= len(found.bins) <= first
-    assert sorted(p for b in found.bins for p in b) == list(range(len(lengths)))
-    assert all(sum(lengths[p] for p in b) <= 100 for b in found.bins)
+def test_evolution_reaches_perfect_packings_that_best_fit_misses():
+    saved = 0
+    for seed in range(10):
+        r = np.random.default_rng(seed)
+        full = 12 + 28 * (seed % 2)
+        cuts = [np.diff([0, *sorted(r.choice(np.arange(1, 100), 2, replace=False)), 100]) for _ in range(full)]
+        lengths = [int(x) for part in cuts for x in part]
+        first = len(packing.Packing(lengths, 100).place(list(range(len(lengths)))).bins)
+        found = packing.evolve(lengths, 100, [], seed=seed)
+        assert full <= len(found.bins) <= first
+        assert sorted(p for b in found.bins for p in b) == list(range(len(lengths)))
+        assert all(sum(lengths[p] for p in b) <= 100 for b in found.bins)
+        saved += first > full == len(found.bins)
+    assert saved >= 8
 
 
 # Duplicates
