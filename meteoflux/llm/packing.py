@@ -37,6 +37,7 @@ from meteoflux.llm.tables import documents, saved, slices, texts
 CAPACITY = 2048
 END_OF_DOCUMENT = 0
 GROUP_PIECES = 4000
+GROUPS_PER_TASK, MOST_TASKS = 4, 50_000
 ISLANDS = 2
 EPOCHS = 2
 POPULATION = 6
@@ -46,9 +47,16 @@ WELL_FILLED = 0.98
 
 #: Exchanges in each birth: times that the emptiest sequences are opened, and sequences that then may exchange pieces.
 ROUNDS, PARTNERS = 8, 40
-#: Pieces looked at together in an exchange, and each choice of one to three of them as a row of zeros and ones.
+#: Pieces looked at together in an exchange.
 _TOGETHER = 14
-_CHOICES = np.array([np.isin(range(_TOGETHER), c) for k in (1, 2, 3) for c in itertools.combinations(range(_TOGETHER), k)], np.int64)
+
+
+def _choices(n: int) -> np.ndarray:
+    """Each choice of none to three of ``n`` pieces as a row of zeros and ones, none first."""
+    return np.array([np.isin(range(n), c) for k in range(4) for c in itertools.combinations(range(n), k)], float)
+
+
+_CHOICES = [_choices(n) for n in range(_TOGETHER + 1)]
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"
 
@@ -108,9 +116,10 @@ class Packing:
                 insort(free, (room - lengths[piece], i))
         return self
 
-    def fitness(self) -> tuple[int, float]:
+    def fitness(self, fill: np.ndarray | None = None) -> tuple[int, float]:
         """Fewer sequences first, then fuller ones (the squares favour room left in one place)."""
-        return -len(self.bins), float(np.square(self.fill() / self.capacity).sum())
+        fill = self.fill() if fill is None else fill
+        return -len(self.bins), float(np.square(fill / self.capacity).sum())
 
     def fill(self) -> np.ndarray:
         return np.array([sum(map(self.lengths.__getitem__, b)) for b in self.bins], float)
@@ -135,19 +144,19 @@ class Packing:
         An exchange that fills it as well as before is made too, since other pieces are then left to place.
         """
         lengths = self.lengths
-        random.shuffle(out)
+        if len(out) > _TOGETHER:
+            random.shuffle(out)
         own, new = sequence[:_TOGETHER], out[:_TOGETHER]
         room = self.capacity - sum(map(lengths.__getitem__, sequence))
-        gives = _CHOICES[:, : len(own)][_CHOICES[:, len(own) :].sum(1) == 0]
-        gives = np.vstack([np.zeros((1, len(own)), np.int64), gives])
-        takes = _CHOICES[:, : len(new)][_CHOICES[:, len(new) :].sum(1) == 0]
-        given, taken = gives @ np.array([lengths[p] for p in own], np.int64), takes @ np.array([lengths[p] for p in new], np.int64)
+        gives, takes = _CHOICES[len(own)], _CHOICES[len(new)][1:]
+        given, taken = gives @ [lengths[p] for p in own], takes @ [lengths[p] for p in new]
         order = np.argsort(taken)
-        at = np.searchsorted(taken[order], given + room, "right") - 1
+        at = np.searchsorted(taken, given + room, "right", order) - 1
         gain = np.where(at >= 0, taken[order[at]] - given, -1)
-        if gain.max() < 0:
+        if (most := gain.max()) < 0:
             return
-        best = random.choice(np.nonzero(gain == gain.max())[0])
+        ties = np.flatnonzero(gain == most)
+        best = ties[int(random.random() * len(ties))]
         leaving = [p for p, x in zip(own, gives[best]) if x]
         coming = [p for p, x in zip(new, takes[order[at[best]]]) if x]
         sequence[:] = [p for p in sequence if p not in leaving] + coming
@@ -159,26 +168,25 @@ class Packing:
         The emptiest sequences are opened with some at random, as the former
         tend to hold long pieces that fit nowhere. A round that doesn't help is undone.
         """
-        lengths, best, fitness = self.lengths, self, self.fitness()
+        lengths, best, fill, fitness = self.lengths, self, self.fill(), self.fitness()
         for _ in range(ROUNDS):
             if len(best.bins) <= least:
                 break
-            fill = best.fill()
             order = np.argsort(fill + self.capacity * random.random(len(fill)) * (random.random(len(fill)) < 0.5))
             opened = order[: int(random.integers(2, 7))].tolist()
             out = [p for i in opened for p in best.bins[i]]
             new = Packing(lengths, self.capacity, [list(b) for i, b in enumerate(best.bins) if i not in opened])
             # Sequences with room come first; full ones only change what is left to place.
-            for i in np.argsort(random.random(len(new.bins)) - (new.fill() < self.capacity))[:PARTNERS]:
+            for i in np.argsort(random.random(len(new.bins)) - (np.delete(fill, opened) < self.capacity))[:PARTNERS]:
                 if out:
                     new.exchange(new.bins[i], out, random)
             for _ in opened[1:]:
                 if out:
                     new.bins.append([])
                     new.exchange(new.bins[-1], out, random)
-            found = new.place(out).fitness()
-            if found >= fitness:
-                best, fitness = new, found
+            filled = new.place(out).fill()
+            if (found := new.fitness(filled)) >= fitness:
+                best, fill, fitness = new, filled, found
         return best
 
     def crossed(self, other: Packing, random: np.random.Generator, least: int) -> Packing:
@@ -242,7 +250,9 @@ def _packed(lengths: DataFrame, capacity: int, job: str) -> DataFrame:
     """``key, length, sequence_id, offset`` for every piece, packed in groups of bounded size."""
     groups = max(1, -(-lengths.count() // GROUP_PIECES))
     dealt = lengths.withColumn("group", F.pmod(F.xxhash64("key", F.lit(7)), F.lit(groups)))
-    islands = dealt.withColumn("island", F.explode(F.array(*map(F.lit, range(ISLANDS)))))
+    # A group is small but takes long, so tasks are dealt by the number of groups, not by bytes.
+    tasks = min(MOST_TASKS, -(-groups * ISLANDS // GROUPS_PER_TASK))
+    islands = dealt.withColumn("island", F.explode(F.array(*map(F.lit, range(ISLANDS))))).repartition(tasks, "group", "island")
     elite = "group long, island int, sequences int, packing binary"
 
     def epoch(members: pd.DataFrame, packings: list[bytes], number: int) -> pd.DataFrame:
