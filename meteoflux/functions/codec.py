@@ -72,7 +72,7 @@ def _epoch_seconds(seconds: Column) -> Column:
     return F.when(F.abs(seconds) < _MAX_EPOCH_SECONDS, F.timestamp_seconds(seconds))
 
 
-def _one_json_object(text: Column) -> Column:
+def one_json_object(text: Column) -> Column:
     """``text`` if it is one complete JSON object, else null.
 
     As the first of two array elements, the text must end where its value does.
@@ -97,7 +97,7 @@ def decode_frame(df: DataFrame, value: str = "value", keep: tuple[str, ...] = ()
         # Through double, as the JSON reader narrows a number to float.
         F.substring_index(F.substring_index(text, ": ", -1), "}", 1).cast("double").cast("float").alias("temperature"),
     )
-    slow = F.from_json(_one_json_object(text), _PAYLOAD, _STRICT)
+    slow = F.from_json(one_json_object(text), _PAYLOAD, _STRICT)
     slow = F.struct(
         F.lit(False).alias("_canonical"), slow["timestamp"].alias("timestamp"),
         slow["station_id"].alias("station_id"), slow["temperature"].alias("temperature"),

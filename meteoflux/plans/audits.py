@@ -20,6 +20,16 @@ def landing_lag_per_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.landing_lag(read_table(spark, tables_dir, "temperature_log"), read_table(spark, tables_dir, "landing_batches"))
 
 
+def landing_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offset ranges of the log that the landing job skipped, still has to land, or landed repeatedly."""
+    return audits.landing_audit(read_table(spark, tables_dir, "temperature_log"), read_table(spark, tables_dir, "landing_batches"))
+
+
+def message_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which fields the messages carry, with which JSON types and since when."""
+    return audits.message_fields(read_table(spark, tables_dir, "temperature_log"))
+
+
 def reports_due_after_burst(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The station-year reports to rebuild after each burst of arrivals."""
     return audits.reports_due(read_table(spark, tables_dir, "temperature_log"))
@@ -54,6 +64,27 @@ SELECT b.landing_id, b.landed_at, count(h.delay) AS messages, min(delay) / 1e6 A
        max(delay) / 1e6 AS max_delay, count(*) FILTER (WHERE delay > 10000000) AS over_poll
 FROM landing_batches b LEFT JOIN held h ON h.landing_id = b.landing_id GROUP BY b.landing_id, b.landed_at
 """
+LANDING_AUDIT_SQL = """
+WITH r AS (SELECT landing_id, u.r AS r FROM landing_batches, unnest(ranges) AS u(r)),
+n AS (
+    SELECT l.partition, l."offset" AS o, count(DISTINCT r.landing_id) AS batches
+    FROM temperature_log l LEFT JOIN r
+      ON l.partition = r.r.partition AND l."offset" >= r.r.from_offset AND l."offset" < r.r.until_offset
+    GROUP BY l.partition, l."offset"
+),
+s AS (
+    SELECT *, CASE WHEN batches > 1 THEN 'repeated' WHEN batches = 1 THEN 'once'
+                   WHEN o < max(o) FILTER (WHERE batches > 0) OVER (PARTITION BY partition) THEN 'skipped' ELSE 'waiting' END AS state
+    FROM n
+),
+g AS (
+    SELECT *, row_number() OVER (PARTITION BY partition ORDER BY o)
+              - row_number() OVER (PARTITION BY partition, state, batches ORDER BY o) AS run
+    FROM s
+)
+SELECT partition, min(o) AS from_offset, max(o) + 1 AS until_offset, state, batches, count(*) AS messages
+FROM g WHERE state <> 'once' GROUP BY partition, run, state, batches
+"""
 REPORTS_DUE_AFTER_BURST_SQL = f"""
 WITH b AS ({DETECT_QUIET_PERIODS_SQL}),
 r AS (

@@ -9,12 +9,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meteoflux.functions.codec import encode_reading
+from meteoflux.operators import audits
 from meteoflux.operators import messages as M
 from meteoflux.operators import reports as R
 from meteoflux.operators import sessions, stats
 from meteoflux.plans import sql_parts
 from meteoflux.schemas import MONTHLY_SUMMARY
-from meteoflux.sources.log import EARLIEST, offsets_json, read_log
+from meteoflux.sources.log import EARLIEST, offsets_json, publish, read_log
 from meteoflux.sources.summary_files import append_summary_csv, read_summary_text
 from meteoflux.sources.tables import new_run_dir, read_table, table_path
 
@@ -73,6 +75,25 @@ def process_new_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.typed_summary(read_summary_text(spark, f"{run}/summary"))
 
 
+def republish_lost(spark: SparkSession, log: DataFrame, work: str, **target) -> DataFrame:
+    """Repair job: publish the log's lost readings in the valid form and return them.
+
+    ``target`` says where to, as for ``sources.log.publish``. The readings are written
+    down in the new folder ``work`` first, so that what is published and returned is the same.
+    """
+    audits.lost_readings(log).write.parquet(f"{work}/readings")
+    found = spark.read.parquet(f"{work}/readings")
+    message = encode_reading(F.col("timestamp"), F.col("station_id"), F.col("temperature")).alias("value")
+    publish(found.select("station_id", message), work=f"{work}/publish", **target)
+    return found
+
+
+def recover_lost_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings lost to another date or number format, published again to a log of their own."""
+    run = new_run_dir(spark, "lost-readings")
+    return republish_lost(spark, _log(spark, tables_dir), run, path=f"{run}/temperature_log")
+
+
 def next_poll_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The offset range of the next poll of each topic, as Kafka's options take it, and how many records it holds."""
     log = _log(spark, tables_dir)

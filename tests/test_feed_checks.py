@@ -124,6 +124,62 @@ def test_trend_and_anomalies_compare_the_same_calendar_month(spark):
     assert found["2010-01"] == (1, 3, 2.333333, 1.666667) and found["2002-08"] == (8, 1, 30.0, 0.0) and len(found) == 6
 
 
+def test_days_are_counted_by_their_extremes(spark):
+    rows = [("01-01", [-0.0, 3.0]), ("01-02", [-1.0, -0.5]), ("01-03", [-2.0, 1.0, -999.0]), ("07-01", [20.0, 30.0]), ("07-02", [19.5, 25.0]), ("07-03", [-999.0, float("nan")])]
+    readings = landed(spark, [(1, f"2016-{day} 0{hour}:00:00", v) for day, values in rows for hour, v in enumerate(values)] + [(1, "2017-01-01 00:00:00", 5.0), (None, "2017-01-01 00:00:00", 5.0)])
+    assert sorted(map(tuple, climate.climate_days(readings).collect())) == [(1, 2016, 5, 2, 1, 2, 1, 1), (1, 2017, 1, 0, 0, 0, 0, 0)]
+
+
+def test_outages_lie_between_days_with_readings(spark):
+    days = ["2015-01-29", "2015-01-30", "2015-03-02", "2015-03-04", "8295-01-01"]
+    readings = landed(spark, [(1, f"{d} 23:59:59", 1.0) for d in days] + [(1, "2015-03-03 00:00:00", -999.0), (2, "2015-01-01 00:00:00", 1.0)])
+    found = sorted(tuple(r) for r in climate.station_outages(readings).collect())
+    day = dt.date.fromisoformat
+    assert found[:2] == [(1, day("2015-01-31"), day("2015-03-01"), 30, 1), (1, day("2015-03-03"), day("2015-03-03"), 1, 0)]
+    # April 2015 to December 8294.
+    assert found[2:] == [(1, day("2015-03-05"), day("8294-12-31"), (day("8295-01-01") - day("2015-03-05")).days, (8294 - 2015) * 12 + 9)]
+
+
+def test_missing_months_follow_the_other_stations(spark):
+    rows = [(1, "2009-07", 18.0), (1, "2011-07", 18.0), (1, "2011-08", 9.0)]
+    rows += [(2, "2009-07", 20.0), (2, "2010-07", 22.0), (2, "2010-08", 1.0), (2, "2012-07", 21.0), (3, "2010-07", 13.0), (3, "2011-07", 7.0)]
+    found = {(r.station_id, r.year_month): (r.year, round(r.estimated_temperature, 6), r.stations) for r in climate.missing_months(landed(spark, [(s, f"{m}-01 00:00:00", v) for s, m, v in rows])).collect()}
+    # July 2010: +1 and +3. July 2011: 0 and -3. August: station 1 has a usual value, station 2 was never off its own.
+    assert found == {(1, "2010-07"): (2010, 20.0, 2), (1, "2010-08"): (2010, 9.0, 1), (2, "2011-07"): (2011, 19.5, 2), (2, "2011-08"): (2011, 1.0, 1)}
+
+
+def test_landing_gaps_and_repeats_form_runs(spark):
+    log = make_log(spark, [(0, i, i, None) for i in (2, 3, 5, 6, 7, 9, 10, 11, 12)] + [(1, 0, 0, None)])
+    schema = "landing_id long, landed_at timestamp, ranges array<struct<partition: long, from_offset: long, until_offset: long>>"
+    landings = [(1, at(1), [(0, 3, 6), (0, 3, 5)]), (2, at(2), [(0, 5, 6), (0, 10, 11)]), (3, at(3), [(0, 10, 11), (2, 0, 10**15)]), (4, at(4), [(0, 13, 10**15)])]
+    found = sorted(map(tuple, audits.landing_audit(log, spark.createDataFrame(landings, schema)).collect()))
+    assert found == [(0, 2, 3, "skipped", 0, 1), (0, 5, 6, "repeated", 2, 1), (0, 6, 10, "skipped", 0, 3), (0, 10, 11, "repeated", 2, 1), (0, 11, 13, "waiting", 0, 2), (1, 0, 1, "waiting", 0, 1)]
+
+
+def test_fields_are_listed_by_type(spark):
+    values = ['{"a": 1, "b": "1"}', ' {"b":"x", "a":-123456789012345678901234567890}', '{"a": 1.0}', '{"a": 1e3}', '{"a": NaN, "A ": null}', '{"\\u0061": {"b": 1}}', '{"a": [1], "c": true}', '{"a": 1} x', "[1]", "{}", None]
+    found = {(r.field, r.type): (r.messages, (r.last_arrival - r.first_arrival).seconds) for r in audits.message_fields(make_log(spark, [(0, i, i, v) for i, v in enumerate(values)])).collect()}
+    assert found == {
+        ("a", "integer"): (2, 1), ("a", "decimal"): (3, 2), ("a", "object"): (1, 0), ("a", "array"): (1, 0),
+        ("b", "string"): (2, 1), ("A ", "null"): (1, 0), ("c", "boolean"): (1, 0),
+    }
+
+
+def test_lost_readings_are_published_once(spark, tmp_path):
+    values = [
+        reading("01.02.2016 03:04", '"5"', '"1.5"'), '{"timestamp": 201602010304, "station_id": 5, "temperature": 2.5}',  # the same time, delivered later
+        reading("201602010305", 5, 3), reading("2016-02-01 03:05:00", 5, 4),  # not lost
+        reading("31.02.2016 03:04", 5, 1), reading("2016-02-01 03:06:00", '"99999999999"', 1), reading("2016-02-01 03:06:00", 5, "null"), "{", None,
+        reading("2016-02-01 03:07:00", '"7"', "NaN"), reading("2016-02-01 03:08:00", 7, '"warm"'), '{"timestamp": 253402300800, "station_id": 8, "temperature": 1}',
+    ]
+    log = make_log(spark, [(0, i, i, v) for i, v in enumerate(values)])
+    found = pipelines.republish_lost(spark, log, str(tmp_path / "work"), path=str(tmp_path / "log"))
+    rows = sorted((r.station_id, r.at, str(r.temperature), r.offset) for r in found.withColumn("at", F.date_format("timestamp", "yyyy-MM-dd HH:mm")).collect())
+    assert rows == [(5, "2016-02-01 03:04", "2.5", 1), (7, "2016-02-01 03:07", "nan", 9)]
+    published = log_io.read_log(spark, path=str(tmp_path / "log"))
+    assert published.count() == 2 and audits.lost_readings(log.unionByName(published.select(*log.columns))).count() == 0
+
+
 def messages_of(spark, path):
     return sorted(tuple(r) for r in log_io.read_log(spark, path=path).select("partition", "offset", F.col("value").cast("string")).collect())
 
