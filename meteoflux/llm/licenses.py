@@ -53,7 +53,37 @@ RULES: list[tuple[str, list[str]]] = [
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ]),
     ("MPL-2.0", ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."]),
+    ("GPL-2.0-only", [
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation.",
+    ]),
+    ("LGPL-2.1-or-later", [
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
+    ]),
+    ("LGPL-3.0-or-later", [
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    ]),
+    ("AGPL-3.0-or-later", [
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    ]),
+    ("Zlib", [
+        "This software is provided 'as-is', without any express or implied warranty.",
+        "In no event will the authors be held liable for any damages arising from the use of this software.",
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions:",
+    ]),
+    ("BSL-1.0", ["Distributed under the Boost Software License, Version 1.0."]),
+    ("Unlicense", ["This is free and unencumbered software released into the public domain."]),
+    ("CC0-1.0", [
+        "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to this software to the public domain worldwide.",
+    ]),
+]
+
+#: Licences that a line "SPDX-License-Identifier: ..." may name.
+SPDX_IDENTIFIERS = [
+    "0BSD", "AGPL-3.0-only", "AGPL-3.0-or-later", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "BSL-1.0", "CC-BY-4.0",
+    "CC-BY-SA-4.0", "CC0-1.0", "EPL-2.0", "GPL-2.0-only", "GPL-2.0-or-later", "GPL-3.0-only", "GPL-3.0-or-later", "ISC",
+    "LGPL-2.1-only", "LGPL-2.1-or-later", "LGPL-3.0-only", "LGPL-3.0-or-later", "MIT", "MPL-2.0", "Unlicense", "Zlib",
 ]
+RULES += [(name, [f"SPDX-License-Identifier: {name}"]) for name in SPDX_IDENTIFIERS]
 
 # A sentence ends at a mark before white space or at an empty line. Notices are often wrapped, so a single
 # line break may stand within a sentence; or it may follow a line without a mark, so both readings are tried.
@@ -86,7 +116,8 @@ def scan_licenses(
     """One row per document: ``doc_id``, ``licenses`` and ``n_license_sentences``.
 
     ``licenses`` names each licence found once, in alphabetical order, and is
-    empty where there is none. ``n_license_sentences`` counts known sentences.
+    empty where there is none. ``n_license_sentences`` counts the known sentences of
+    texts in which some rule begins.
     """
     ids, sequences = _known_sentences(docs.sparkSession, rules or RULES)
     if not sequences:
@@ -97,8 +128,10 @@ def scan_licenses(
         sentences = F.filter(F.transform(F.split("text", pattern), normalised), lambda s: s.isin(*ids))
         return F.transform(sentences, lambda s: known[s])
 
-    # No text without the first three words of some known sentence can hold one.
-    openings = sorted({r"[^\p{L}\p{N}]+".join(s.split(" ")[:3]) for s in ids})
+    # A licence needs the first three words of its rule's first sentence.
+    names = {i: s for s, i in ids.items()}
+    first = {names[int(sequence.split(",")[1])] for _, sequence in sequences}
+    openings = sorted({r"[^\p{L}\p{N}]+".join(s.split(" ")[:3]) for s in first})
     candidate = F.col("text").rlike(r"(?iu)" + "|".join(openings))
     found = texts(docs, id_col, text_col).select(
         "doc_id",

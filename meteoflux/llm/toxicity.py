@@ -30,6 +30,8 @@ from meteoflux.sources.tables import read_table
 
 #: At most so many labelled documents of either kind are learnt from.
 TRAINING_DOCUMENTS = 3000
+#: The tags are learnt from one in so many of the training windows without a toxic word, which bounds the memory of training.
+CLEAN_WINDOWS = 4
 BEGINNINGS = (3, 4, 5, 6)
 #: A marking feature has at least this log-likelihood ratio against standing in toxic texts by chance, and a share
 #: of them so many times its share of others.
@@ -128,8 +130,14 @@ def _least_pair(text: str) -> int:
     return min((zlib.crc32(f"{a} {b}".encode()) for a, b in zip(words, words[1:])), default=zlib.crc32(text.encode()))
 
 
-def train(rows: list[tuple[str, int]], steps: int = 60, rate: float = 0.5, decay: float = 1e-4) -> ToxicityField:
-    """Fit the field to labelled texts by gradient steps on the tags' likelihood."""
+def train(
+    rows: list[tuple[str, int]], steps: int = 60, rate: float = 0.5, decay: float = 1e-4, clean_windows: int = CLEAN_WINDOWS
+) -> ToxicityField:
+    """Fit the field to labelled texts by gradient steps on the tags' likelihood.
+
+    The tags are learnt from windows of 32 words: from all that hold a toxic word,
+    and of the others from one in ``clean_windows``. The score is fitted to whole texts.
+    """
     # Near copies would count as independent evidence; they mostly share the least hash of a word pair.
     rows = sorted({(_least_pair(text), label): (text, label) for text, label in sorted(rows)}.values())
     known = {w: features(w) for w in set(chain.from_iterable(_WORD.findall(text) for text, _ in rows))}
@@ -142,8 +150,7 @@ def train(rows: list[tuple[str, int]], steps: int = 60, rate: float = 0.5, decay
     width, windows, wanted = 32, [], []
     for document, tag in zip(split, tags):
         for at in range(0, len(document), width):
-            # Every window with a toxic word, and of the others one in four.
-            if tag[at : at + width].any() or at // width % 4 == 0:
+            if tag[at : at + width].any() or at // width % clean_windows == 0:
                 windows.append(document[at : at + width])
                 wanted.append(tag[at : at + width])
     lengths = np.array([len(w) for w in windows])

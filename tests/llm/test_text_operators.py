@@ -227,6 +227,18 @@ def test_licences_need_their_sentences_in_order(spark):
     assert "Python" not in plan and "Arrow" not in plan
 
 
+def test_every_notice_is_found_wrapped_or_in_a_comment(spark):
+    def wrapped(sentences):
+        words = f"Some work. {' '.join(sentences)}".split()
+        return "\n".join(" ".join(words[k : k + 9]) for k in range(0, len(words), 9)) + "\n\nMore."
+
+    notices = [r for r in licenses.RULES if not r[1][0].startswith("SPDX")]
+    texts = [wrapped(sentences) for _, sentences in notices] + [f"// SPDX-License-Identifier: {name}\nint x;" for name in licenses.SPDX_IDENTIFIERS]
+    texts += ["MIT", "See: MIT\nSPDX-License-Identifier: unknown"]
+    found = {r.doc_id: r.licenses for r in licenses.scan_licenses(frame(spark, texts)).collect()}
+    assert [found[i] for i in range(len(texts))] == [[name] for name, _ in notices] + [[name] for name in licenses.SPDX_IDENTIFIERS] + [[], []]
+
+
 # Learnt models
 
 
