@@ -76,7 +76,7 @@ def lost_readings(log: DataFrame) -> DataFrame:
     # Twelve digits are a date and time, though the decoder takes them for seconds, which then lie beyond the year 5000.
     twelve = r"^[0-9]{12}\z"
     sound = complete & F.when(F.unix_seconds("timestamp") < 10**11, True).otherwise(~plain["timestamp"].rlike(twelve))
-    others = decoded.where(~F.coalesce(sound, F.lit(False))).withColumn("plain", plain)
+    marked = decoded.withColumn("sound", F.coalesce(sound, F.lit(False))).withColumn("plain", F.when(~F.col("sound"), plain))
 
     def time(pattern: str, *places: int):
         """The time whose year, month, day, hour and minute start at these places of a text of this pattern."""
@@ -86,16 +86,15 @@ def lost_readings(log: DataFrame) -> DataFrame:
     digits = F.col("plain.timestamp").rlike(twelve)
     german = time(r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4} [0-9]{2}:[0-9]{2}\z", 7, 4, 1, 12, 15)
     number = decimal_cell_value(F.col("plain.temperature")).cast("float")
-    read = others.select(
+    read = marked.select(
         F.coalesce("station_id", F.when(F.col("plain.station_id").rlike(r"^[0-9]+\z"), F.col("plain.station_id").try_cast("int"))).alias("station_id"),
         F.when(digits, time(".", 1, 5, 7, 9, 11)).otherwise(F.coalesce("timestamp", german)).alias("timestamp"),
         F.coalesce("temperature", F.when(F.abs(number) < float("inf"), number)).alias("temperature"),
-        "arrival", "partition", "offset",
+        "sound", "arrival", "partition", "offset",
     ).where(complete)
     last = F.max(F.struct("arrival", "partition", "offset", "temperature")).alias("last")
-    latest = read.groupBy("station_id", "timestamp").agg(last)
-    delivered = decoded.where(sound).select("station_id", "timestamp")
-    return latest.join(delivered, ["station_id", "timestamp"], "left_anti").select(
+    delivered = F.bool_or("sound").alias("delivered")
+    return read.groupBy("station_id", "timestamp").agg(last, delivered).where(~F.col("delivered")).select(
         "station_id", "timestamp", "last.temperature", "last.partition", "last.offset"
     )
 
@@ -120,7 +119,8 @@ def landing_audit(log: DataFrame, landings: DataFrame) -> DataFrame:
     stretches = edges.groupBy("partition", "at").agg(F.sum("step").alias("step")).select(
         "partition", F.col("at").alias("lo"), F.lead("at").over(order).alias("hi"), F.sum("step").over(order).alias("batches")
     )
-    records = join_points_to_ranges(log.select(partition, "offset"), "offset", stretches.where("hi IS NOT NULL"), "lo", "hi", keys=["partition"])
+    stretches = stretches.where("hi IS NOT NULL").checkpoint()  # about two rows per landed range, used twice
+    records = join_points_to_ranges(log.select(partition, "offset"), "offset", stretches, "lo", "hi", keys=["partition"])
     counted = records.groupBy("partition", "lo", "batches").agg(
         F.count("*").alias("messages"), F.min("offset").alias("from_offset"), (F.max("offset") + 1).alias("until_offset")
     )
