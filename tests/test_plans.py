@@ -38,6 +38,13 @@ def test_no_python_and_no_pairing_joins(spark, job):
         assert node not in plan, node
 
 
+def test_backlog_history_counts_the_log_before_the_last_plan(spark):
+    """Repeated in every branch of the plan, the scan and its joins would fill the memory of the driver."""
+    history = messages.backlog_at_commits(spark, data_dir("sf0.001"))
+    assert history.inputFiles() == []
+    assert _plan(history).count("Join") < 12
+
+
 def test_flagship_is_two_shuffles_without_a_join(spark):
     df = statistics.monthly_summary(spark, data_dir("sf0.001"))
     df.collect()
