@@ -8,13 +8,16 @@ logarithmic time, until no pair can be merged.
 The encoder reads a vocabulary file of the ``tokenizers`` library whose words
 end in a suffix (such as ``</w>``) and gives the ids that library gives. White
 space separates words and is not encoded, so a text is a sequence of chunks
-whose ids depend on nothing else; each distinct chunk is encoded once per task
-while the bounded cache holds it.
+whose ids depend on nothing else; each distinct chunk is encoded once per worker
+process while the bounded cache holds it.
 """
 
 from __future__ import annotations
 
+import functools
+import itertools
 import json
+import os
 import re
 from collections.abc import Iterable
 
@@ -22,8 +25,8 @@ import numpy as np
 import regex
 from tokenizers import Tokenizer
 
-#: Cached chunks and words; beyond it, only those in use are kept.
-CACHE_ENTRIES = 1_000_000
+#: Cached chunks and words; beyond it, only the chunks in use and the words learnt first are kept.
+CACHE_ENTRIES = 500_000
 #: Longer words are merged one by one, shorter ones many at a time.
 LONG_WORD = 64
 _NONE = np.int64(1) << 60
@@ -211,13 +214,13 @@ class TextEncoder:
                     begin = end
 
     def _learn(self, chunks: set[str]) -> None:
-        if len(self._words) > CACHE_ENTRIES:
-            self._words.clear()
+        if len(self._words) > CACHE_ENTRIES:  # frequent words are met early
+            self._words = dict(itertools.islice(self._words.items(), CACHE_ENTRIES // 2))
         plain = []
         for chunk in chunks:
             if "<|" in chunk:
                 self._chunks[chunk] = self._with_added(chunk)
-            elif _BEYOND_LATIN.search(chunk):
+            elif not chunk.isascii() and _BEYOND_LATIN.search(chunk):
                 self._chunks[chunk] = self._beyond_latin(chunk)
             else:
                 plain.append(chunk)
@@ -233,7 +236,8 @@ class TextEncoder:
         wanted = set().union(*parts)
         missing = wanted.difference(self._chunks)
         if len(self._chunks) + len(missing) > CACHE_ENTRIES:
-            self._chunks = {c: self._chunks[c] for c in wanted.difference(missing)}
+            first = itertools.islice(self._chunks.items(), CACHE_ENTRIES // 2)
+            self._chunks = dict(first) | {c: self._chunks[c] for c in wanted.difference(missing)}
         self._learn(missing)
         known = self._chunks.__getitem__
         return [b"".join(map(known, part)) for part in parts]
@@ -242,3 +246,13 @@ class TextEncoder:
         """The tokens of ``ids`` joined by single spaces, as a vocabulary without a decoder reads."""
         tokens = self._tokens
         return " ".join([tokens[i] for i in np.frombuffer(ids, "<u4").tolist()])
+
+
+def text_encoder(path: str) -> TextEncoder:
+    """The encoder of a vocabulary file, which later tasks of a worker process take over with what it has learnt."""
+    return _encoder(path, os.stat(path).st_mtime_ns)
+
+
+@functools.lru_cache(maxsize=1)
+def _encoder(path: str, changed: int) -> TextEncoder:
+    return TextEncoder(path)

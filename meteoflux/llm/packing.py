@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteoflux.llm.bpe import TextEncoder
+from meteoflux.llm.bpe import text_encoder
 from meteoflux.llm.tables import documents, saved, slices, texts
 
 CAPACITY = 2048
@@ -72,7 +72,7 @@ def cut_documents(
     """
 
     def cut(batches):
-        encoder = TextEncoder(tokenizer_path)
+        encoder = text_encoder(tokenizer_path)
         end = END_OF_DOCUMENT.to_bytes(4, "little")
         for batch, values in slices(batches):
             doc, piece, start, length, crc, held = [], [], [], [], [], []

@@ -51,6 +51,16 @@ def test_encoding_equals_the_library():
         assert encoder.decode(ids) == library.decode(wanted, skip_special_tokens=False)
 
 
+def test_later_tasks_take_over_the_encoder_and_its_bounded_cache(monkeypatch):
+    monkeypatch.setattr(bpe, "CACHE_ENTRIES", 100)
+    library, encoder = Tokenizer.from_file(TOKENIZER), bpe.text_encoder(TOKENIZER)
+    for seed in range(6):
+        text = prose(60, seed)
+        assert np.frombuffer(bpe.text_encoder(TOKENIZER).encode([text])[0], "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    assert bpe.text_encoder(TOKENIZER) is encoder
+    assert len(encoder._chunks) <= 110
+
+
 def test_merging_one_word_equals_merging_rows():
     pairs = [(0, 1), (1, 0), (3, 2), (3, 3), (0, 0)]
     merger = bpe.PairMerger(pairs, [3, 4, 5, 6, 7])
