@@ -7,15 +7,17 @@ import itertools
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from meteoflux.llm import bpe, components, exact, language_model, licenses, near, packing, personal_data, quality, substrings, toxicity
+from meteoflux.llm import bpe, components, exact, language_model, licenses, near, packing, personal_data, quality, substrings, tables, toxicity
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 
@@ -37,6 +39,18 @@ def frame(spark, texts):
     return spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
 
 
+def test_texts_leave_a_batch_slice_by_slice():
+    batch = pa.RecordBatch.from_pydict({"text": ["a" * 1_000_000] * 41})
+    tracemalloc.start()
+    try:
+        found = [len(values) for _, values in tables.slices(iter([batch]))]
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == [4] * 10 + [1]
+    assert most < 20_000_000
+
+
 # Encoding
 
 
