@@ -14,7 +14,6 @@ process while the bounded cache holds it.
 
 from __future__ import annotations
 
-import functools
 import itertools
 import json
 import os
@@ -25,6 +24,8 @@ import numpy as np
 import regex
 from tokenizers import Tokenizer
 
+from meteoflux.llm.tables import kept
+
 #: Cached chunks and words; beyond it, only the chunks in use and the words learnt first are kept.
 CACHE_ENTRIES = 500_000
 #: Longer words are merged one by one, shorter ones many at a time.
@@ -250,9 +251,8 @@ class TextEncoder:
 
 def text_encoder(path: str) -> TextEncoder:
     """The encoder of a vocabulary file, which later tasks of a worker process take over with what it has learnt."""
-    return _encoder(path, os.stat(path).st_mtime_ns)
+    return kept(_encoder, path, os.stat(path).st_mtime_ns)
 
 
-@functools.lru_cache(maxsize=1)
 def _encoder(path: str, changed: int) -> TextEncoder:
     return TextEncoder(path)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteoflux.llm.components import connected_components
-from meteoflux.llm.tables import documents, numbered, saved, slices
+from meteoflux.llm.tables import documents, kept, numbered, saved, slices
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -63,7 +63,7 @@ def word_frequencies(docs: DataFrame) -> np.ndarray:
     """
 
     def count(batches):
-        words, total = Words(), np.zeros(FREQUENCY_BUCKETS + 1, np.int64)
+        words, total = kept(Words), np.zeros(FREQUENCY_BUCKETS + 1, np.int64)
         for _, values in slices(batches):
             for own in words.hashes([v.split() for v in values]):
                 total[np.unique(own % np.uint64(FREQUENCY_BUCKETS)).astype(np.int64)] += 1
@@ -151,7 +151,7 @@ def signatures(rows: DataFrame, frequencies: np.ndarray) -> DataFrame:
     table = rows.sparkSession.sparkContext.broadcast(word_weights(frequencies))
 
     def sign(batches):
-        words, sampler, weights = Words(), Sampler(), table.value
+        words, sampler, weights = kept(Words), Sampler(), table.value
         for batch, values in slices(batches):
             drawn = np.array([sampler.draw(*shingles(own, weights)) for own in words.hashes([v.split() for v in values])])
             bands = np.zeros((len(values), BANDS), np.uint64)
@@ -241,7 +241,7 @@ def similar_pairs(texts_by_row: DataFrame, pairs: DataFrame, frequencies: np.nda
     table = texts_by_row.sparkSession.sparkContext.broadcast(word_weights(frequencies))
 
     def compare(batches):
-        words, weights = Words(), table.value
+        words, weights = kept(Words), table.value
 
         for batch, values in slices(batches):
             # A text is often compared with many.

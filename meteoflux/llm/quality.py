@@ -11,13 +11,14 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteoflux.llm.tables import documents, slices, texts
+from meteoflux.llm.tables import documents, kept, slices, texts
 from meteoflux.sources.tables import read_table
 
 BUCKETS = 1 << 17
@@ -57,20 +58,21 @@ class Hasher:
         return out
 
 
+def token_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``bucket`` and ``n``, how often it occurs in the texts of a task."""
+    hasher, total = kept(Hasher), np.zeros(BUCKETS, np.int64)
+    for _, values in slices(batches):
+        for buckets in hasher.buckets([v.encode().split() for v in values]):
+            total += np.bincount(buckets, minlength=BUCKETS) if len(buckets) > BUCKETS // 8 else 0
+            if len(buckets) <= BUCKETS // 8:
+                np.add.at(total, buckets, 1)
+    used = np.nonzero(total)[0]
+    yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(total[used], pa.int64())], names=["bucket", "n"])
+
+
 def count_tokens(docs: DataFrame) -> np.ndarray:
     """How often each bucket occurs in all texts of ``docs``; the result has a fixed size."""
-
-    def count(batches):
-        hasher, total = Hasher(), np.zeros(BUCKETS, np.int64)
-        for _, values in slices(batches):
-            for buckets in hasher.buckets([v.encode().split() for v in values]):
-                total += np.bincount(buckets, minlength=BUCKETS) if len(buckets) > BUCKETS // 8 else 0
-                if len(buckets) <= BUCKETS // 8:
-                    np.add.at(total, buckets, 1)
-        used = np.nonzero(total)[0]
-        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(total[used], pa.int64())], names=["bucket", "n"])
-
-    rows = docs.select("text").mapInArrow(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
+    rows = docs.select("text").mapInArrow(token_counts, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
     counts = np.zeros(BUCKETS)
     counts[rows["bucket"].to_numpy(int)] = rows["n"]
     return counts
@@ -115,7 +117,7 @@ def score_quality(docs: DataFrame, ratios: np.ndarray, threshold: float = THRESH
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
     def score(batches):
-        hasher, ratios = Hasher(), table.value
+        hasher, ratios = kept(Hasher), table.value
         for batch, values in slices(batches):
             words = [v.encode().split() for v in values]  # splits bytes at ASCII white space only
             counts = []

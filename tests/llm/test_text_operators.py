@@ -8,6 +8,7 @@ import os
 import random
 import re
 import tracemalloc
+import weakref
 import zlib
 from collections import Counter
 
@@ -75,6 +76,14 @@ def test_later_tasks_take_over_the_encoder_and_its_bounded_cache(monkeypatch):
     assert len(encoder._chunks) <= 110
 
 
+def test_a_worker_keeps_the_memory_of_one_operator_at_a_time():
+    encoder = weakref.ref(bpe.text_encoder(TOKENIZER))
+    assert encoder() is not None
+    docs = pa.RecordBatch.from_pydict({"text": ["a few words"]})
+    list(quality.token_counts(iter([docs])))
+    assert encoder() is None
+
+
 def test_merging_one_word_equals_merging_rows():
     pairs = [(0, 1), (1, 0), (3, 2), (3, 3), (0, 0)]
     merger = bpe.PairMerger(pairs, [3, 4, 5, 6, 7])
