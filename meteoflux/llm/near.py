@@ -37,23 +37,19 @@ _SLOTS = 1 << 15
 CACHE_ENTRIES = 500_000
 
 
-class Words:
+class Words(dict):
     """64-bit hashes of words; those of distinct words are kept while the cache holds them."""
 
-    def __init__(self):
-        self._known: dict[str, int] = {}
+    def __missing__(self, word: str) -> int:
+        raw = word.encode()
+        value = self[word] = zlib.crc32(raw) << 32 | zlib.crc32(raw, 0x9E3779B9)
+        return value
 
-    def hashes(self, split: list[list[str]]) -> list[np.ndarray]:
-        wanted = set().union(*split)
-        new = wanted.difference(self._known)
-        if len(self._known) + len(new) > CACHE_ENTRIES:
-            self._known.clear()
-            new = wanted
-        for word in new:
-            raw = word.encode()
-            self._known[word] = zlib.crc32(raw) << 32 | zlib.crc32(raw, 0x9E3779B9)
-        get = self._known.__getitem__
-        return [np.fromiter(map(get, words), np.uint64, len(words)) for words in split]
+    def hashes(self, words: list[str]) -> np.ndarray:
+        """The hash of each word of a text."""
+        if len(self) > CACHE_ENTRIES:
+            self.clear()
+        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
 
 def word_frequencies(docs: DataFrame) -> np.ndarray:
@@ -65,7 +61,7 @@ def word_frequencies(docs: DataFrame) -> np.ndarray:
     def count(batches):
         words, total = kept(Words), np.zeros(FREQUENCY_BUCKETS + 1, np.int64)
         for _, values in slices(batches):
-            for own in words.hashes([v.split() for v in values]):
+            for own in (words.hashes(v.split()) for v in values):
                 total[np.unique(own % np.uint64(FREQUENCY_BUCKETS)).astype(np.int64)] += 1
             total[-1] += len(values)
         used = np.nonzero(total)[0]
@@ -123,21 +119,27 @@ class Sampler:
 
     def __init__(self, draws: int = BANDS * ROWS):
         random = np.random.default_rng(10)
-        self._rate = random.gamma(2, 1, (_SLOTS, draws)).astype(np.float32)
-        self._log_c = np.log(random.gamma(2, 1, (_SLOTS, draws))).astype(np.float32)
-        self._shift = random.random((_SLOTS, draws)).astype(np.float32)
+        rate = random.gamma(2, 1, (_SLOTS, draws)).astype(np.float32)
+        log_c = np.log(random.gamma(2, 1, (_SLOTS, draws))).astype(np.float32)
+        shift = random.random((_SLOTS, draws)).astype(np.float32)
+        self._rate, self._shift = rate, shift
+        self._start = log_c - rate * (1 - shift)  # the key of level 0
         self._draws = np.arange(draws)
 
     def draw(self, values: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """A 64-bit value for each draw: the shingle drawn and its weight's level."""
         best = np.full(len(self._draws), np.inf, np.float32)
         out = np.zeros(len(self._draws), np.uint64)
-        for start in range(0, len(values), 2048):
-            value, log = values[start : start + 2048], np.log(weights[start : start + 2048])[:, None]
+        for start in range(0, len(values), 512):  # as many as a processor's cache holds
+            value, log = values[start : start + 512], np.log(weights[start : start + 512])[:, None]
             slot = (value >> np.uint64(49)).astype(np.int64)
-            rate = self._rate[slot]
-            level = np.floor(log / rate + self._shift[slot])
-            key = self._log_c[slot] - rate * (level - self._shift[slot] + 1)
+            rate = self._rate.take(slot, 0)
+            level = log / rate
+            level += self._shift.take(slot, 0)
+            np.floor(level, out=level)
+            rate *= level
+            key = self._start.take(slot, 0)
+            key -= rate
             least = key.argmin(0)
             lower = key[least, self._draws] < best
             best = np.where(lower, key[least, self._draws], best)
@@ -153,7 +155,8 @@ def signatures(rows: DataFrame, frequencies: np.ndarray) -> DataFrame:
     def sign(batches):
         words, sampler, weights = kept(Words), Sampler(), table.value
         for batch, values in slices(batches):
-            drawn = np.array([sampler.draw(*shingles(own, weights)) for own in words.hashes([v.split() for v in values])])
+            hashed = [words.hashes(v.split()) for v in values]  # one after the other, cached words stay at hand
+            drawn = np.array([sampler.draw(*shingles(own, weights)) for own in hashed])
             bands = np.zeros((len(values), BANDS), np.uint64)
             for k in range(ROWS):
                 bands = (bands ^ drawn[:, k::ROWS]) * np.uint64(0x9E3779B97F4A7C15)
@@ -246,8 +249,7 @@ def similar_pairs(texts_by_row: DataFrame, pairs: DataFrame, frequencies: np.nda
         for batch, values in slices(batches):
             # A text is often compared with many.
             ones = batch.column("one_text").to_pylist()
-            distinct = list({*ones, *values})
-            known = {text: shingles(own, weights) for text, own in zip(distinct, words.hashes([v.split() for v in distinct]))}
+            known = {text: shingles(words.hashes(text.split()), weights) for text in {*ones, *values}}
             alike = [similarity(known[one], known[other]) >= least for one, other in zip(ones, values)]
             yield batch.drop_columns(["one_text", "text"]).filter(pa.array(alike, pa.bool_()))
 

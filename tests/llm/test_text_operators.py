@@ -166,6 +166,15 @@ def test_copies_that_only_resemble_their_original_share_its_class(spark):
     assert [x.doc_id for x in sorted(found) if x.kept] == [0, 61]
 
 
+def test_word_hashes_stay_bounded_from_text_to_text(monkeypatch):
+    monkeypatch.setattr(near, "CACHE_ENTRIES", 100)
+    words = near.Words()
+    for start in range(0, 3000, 60):
+        text = [f"w{i}" for i in range(start, start + 60)]
+        assert words.hashes(text).tolist() == near.Words().hashes(text).tolist()
+        assert len(words) <= 160
+
+
 def test_near_duplicates_equal_brute_force(spark):
     r = random.Random(3)
     texts = []
