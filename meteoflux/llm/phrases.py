@@ -159,10 +159,17 @@ def count_suffixes(docs: DataFrame, known: np.ndarray) -> DataFrame:
     return docs.mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
+def often_begun(rows: pa.Table, least: int) -> pa.Table:
+    """Those of ``rows`` (``lead`` and ``n``) whose leading words begin ``least`` or more suffixes."""
+    lead = rows.column("lead").combine_chunks().dictionary_encode().indices.to_numpy()
+    return rows.filter(pa.array((np.bincount(lead, rows.column("n").to_numpy()) >= least)[lead]))
+
+
 def count_long(suffixes: DataFrame, least: int) -> DataFrame:
     """``lang, phrase, n`` of the phrases of three or more words that begin ``least`` or more of ``suffixes``."""
 
     def sort(rows: pa.Table):
+        rows = often_begun(rows, least)  # most leading words are rare
         langs = np.array(rows.column("lang").to_pylist(), object)
         for lang in set(langs):
             own = rows.filter(pa.array(langs == lang))
