@@ -174,7 +174,7 @@ def signatures(rows: DataFrame, frequencies: np.ndarray) -> DataFrame:
 
 
 def bucket_members(signed: DataFrame) -> DataFrame:
-    """``bucket, row, draws, component, company`` for every bucket that holds several texts.
+    """``bucket, row, component, company`` for every bucket that holds several texts.
 
     There is one for each value of a band, and one for each pair of values of
     neighbouring bands, which only closely similar texts share. Each text starts
@@ -188,20 +188,19 @@ def bucket_members(signed: DataFrame) -> DataFrame:
     buckets = signed.select("row", F.explode(F.concat(alone, paired)).alias("bucket"))
     several = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     shared = saved(buckets.join(several, "bucket"), "near-duplicates")
-    company = shared.groupBy("row").agg(F.sum("n").alias("company"))
-    known = saved(signed.select("row", "draws").join(company, "row"), "near-duplicates")
-    return saved(shared.drop("n").join(known, "row").withColumn("component", F.col("row")), "near-duplicates")
+    company = saved(shared.groupBy("row").agg(F.sum("n").alias("company")), "near-duplicates")
+    return saved(shared.drop("n").join(company, "row").withColumn("component", F.col("row")), "near-duplicates")
 
 
-def candidate_pairs(members: DataFrame, turn: int) -> DataFrame:
+def candidate_pairs(members: DataFrame, draws: DataFrame, turn: int) -> DataFrame:
     """``one`` and ``row`` with their components: in each bucket, one text with all that aren't connected with it yet.
 
     In the first turn that is the text with the most company, later any,
-    another one from turn to turn and from bucket to bucket.
+    another one from turn to turn and from bucket to bucket. ``draws`` are those of each ``row``.
     """
     order = F.xxhash64("row", "bucket", F.lit(turn)) if turn else -F.col("company")
     chosen = members.groupBy("bucket").agg(
-        F.min(F.struct(order.alias("order"), "row", "component", "draws")).alias("one"), F.min("component").alias("low"), F.max("component").alias("high")
+        F.min(F.struct(order.alias("order"), "row", "component")).alias("one"), F.min("component").alias("low"), F.max("component").alias("high")
     )
     pairs = members.join(chosen.where("low < high").select("bucket", "one"), "bucket").where(F.col("component") != F.col("one.component"))
 
@@ -210,10 +209,10 @@ def candidate_pairs(members: DataFrame, turn: int) -> DataFrame:
             one, two = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, BANDS * ROWS) for c in ("draws", "one_draws"))
             yield batch.select(["one", "row", "one_component", "component"]).filter(pa.array((one == two).mean(1) >= AGREEMENT))
 
-    sides = pairs.select(
-        F.col("one.row").alias("one"), "row", F.col("one.component").alias("one_component"), "component", "draws", F.col("one.draws").alias("one_draws")
-    )
-    return sides.mapInArrow(agreeing, "one long, row long, one_component long, component long").distinct()
+    # Similar texts meet in many buckets, so their draws are looked up once a pair.
+    pairs = pairs.select(F.col("one.row").alias("one"), "row", F.col("one.component").alias("one_component"), "component").distinct()
+    sides = pairs.join(draws.select(F.col("row").alias("one"), F.col("draws").alias("one_draws")), "one").join(draws, "row")
+    return sides.mapInArrow(agreeing, "one long, row long, one_component long, component long")
 
 
 def all_links(texts_by_row: DataFrame, signed: DataFrame, frequencies: np.ndarray, least: float) -> tuple[DataFrame, DataFrame]:
@@ -224,19 +223,32 @@ def all_links(texts_by_row: DataFrame, signed: DataFrame, frequencies: np.ndarra
     members = bucket_members(signed)
     # Most texts share no bucket; the others are taken out once instead of in every turn. Stored numbers have a
     # known size, so that Spark sends them to the texts while they are few.
-    sharing = saved(members.select("row").distinct(), "near-duplicates")
-    texts_by_row = saved(texts_by_row.join(sharing, "row", "left_semi"), "near-duplicates")
+    components = saved(members.select("row", "component").distinct(), "near-duplicates")
+    texts_by_row = saved(texts_by_row.join(components.select("row"), "row", "left_semi"), "near-duplicates")
+    draws = saved(signed.select("row", "draws").join(components.select("row"), "row", "left_semi"), "near-duplicates")
     links = None
     for turn in itertools.count():
-        new = saved(similar_pairs(texts_by_row, candidate_pairs(members, turn), frequencies, least), "near-duplicates")
+        new = saved(similar_pairs(texts_by_row, candidate_pairs(members, draws, turn), frequencies, least), "near-duplicates")
         links = new if links is None else links.unionByName(new)
         if not new.isEmpty():
             joined = connected_components(new.select(F.col("one_component").alias("a"), F.col("component").alias("b")))
-            moved = members.join(joined.select(F.col("node").alias("component"), F.col("component").alias("whole")), "component", "left")
-            members = saved(moved.withColumn("component", F.coalesce("whole", "component")).drop("whole"), "near-duplicates")
+            wholes = joined.select(F.col("node").alias("component"), F.col("component").alias("whole"))
+            components = saved(_merged(components, wholes), "near-duplicates")
+            members = saved(_unconnected(_merged(members, wholes)), "near-duplicates")
         elif turn:
             pairs = links.select(F.least("one", "row").alias("a"), F.greatest("one", "row").alias("b")).distinct()
-            return pairs, members.select(F.col("row").alias("node"), "component").distinct()
+            return pairs, components.withColumnRenamed("row", "node")
+
+
+def _merged(rows: DataFrame, wholes: DataFrame) -> DataFrame:
+    """``rows`` with each ``component`` replaced by the ``whole`` that it has become part of."""
+    return rows.join(wholes, "component", "left").withColumn("component", F.coalesce("whole", "component")).drop("whole")
+
+
+def _unconnected(members: DataFrame) -> DataFrame:
+    """The members of buckets that hold several components; the others have no more pairs to compare."""
+    ends = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return members.join(ends.where("low < high").select("bucket"), "bucket", "left_semi")
 
 
 def similar_pairs(texts_by_row: DataFrame, pairs: DataFrame, frequencies: np.ndarray, least: float) -> DataFrame:

@@ -243,7 +243,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     second = _packed(ill, capacity, "pack-again")
     alone = pieces.where(F.col("length") >= capacity).select("key", F.col("key").alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
     placed = first.join(ill.select("key"), "key", "left_anti").unionByName(second).select("key", "sequence_id", "offset")
-    return pieces.join(placed.unionByName(alone), "key")
+    # Stored places have a known size, so that Spark sends them to the pieces, which may hold their ids, while they are few.
+    return pieces.join(saved(placed.unionByName(alone), "pack-places"), "key")
 
 
 def _packed(lengths: DataFrame, capacity: int, job: str) -> DataFrame:

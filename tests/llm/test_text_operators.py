@@ -14,6 +14,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -175,6 +176,25 @@ def test_word_hashes_stay_bounded_from_text_to_text(monkeypatch):
         assert len(words) <= 160
 
 
+def test_connected_buckets_are_left_out_of_later_turns(spark, monkeypatch):
+    sizes, pairs = [], near.candidate_pairs
+
+    def counted(members, *args):
+        sizes.append(members.count())
+        return pairs(members, *args)
+
+    monkeypatch.setattr(near, "candidate_pairs", counted)
+    original = prose(300, 72)
+    found = near.near_duplicates(frame(spark, [original, original + " end", "begin " + original, prose(300, 73)])).collect()
+    assert sorted(r.class_size for r in found) == [1, 3, 3, 3]
+    assert sizes[0] > 0 and sizes[-1] == 0
+
+
+def test_stored_steps_are_compressed_well(spark):
+    path = tables.saved(frame(spark, [prose(300, 74)]), "test").inputFiles()[0]
+    assert pq.ParquetFile(path.removeprefix("file://")).metadata.row_group(0).column(0).compression == "ZSTD"
+
+
 def test_near_duplicates_equal_brute_force(spark):
     r = random.Random(3)
     texts = []
