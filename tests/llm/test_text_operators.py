@@ -191,7 +191,7 @@ def test_connected_buckets_are_left_out_of_later_turns(spark, monkeypatch):
 
 
 def test_stored_steps_are_compressed_well(spark):
-    path = tables.saved(frame(spark, [prose(300, 74)]), "test").inputFiles()[0]
+    path = tables.saved(frame(spark, [prose(300, 74)]).coalesce(1), "test").inputFiles()[0]
     assert pq.ParquetFile(path.removeprefix("file://")).metadata.row_group(0).column(0).compression == "ZSTD"
 
 
